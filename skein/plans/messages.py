@@ -321,3 +321,77 @@ def bloom_probe_messages(spark: SparkSession, tables_dir: str, fpp: float = 0.01
     watch = table(spark, tables_dir, "watch_lines").select("line")
     bloom = bloom_build(watch, "line", watch.count(), fpp)
     return might_contain(_log(spark, tables_dir), "key", bloom).select("topic", "partition", "offset", "key")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Distinct messages with their parse status, event seconds and UTC day.
+MESSAGE_STATUS_SQL = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset", key, value, append_time FROM log_messages),
+j AS (SELECT *, value IS NOT NULL AND value <> '' AND coalesce(json_valid(value), false) AS parsed FROM m),
+t AS (SELECT *, CASE WHEN parsed THEN json_type(value, '$.timestamp') END AS ttype FROM j),
+s AS (SELECT *, CASE WHEN ttype IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                     THEN TRY_CAST(trunc(CAST(json_extract(value, '$.timestamp') AS DOUBLE)) AS BIGINT) END AS raw
+      FROM t),
+c AS (SELECT *, CASE WHEN value IS NULL THEN 'null' WHEN value = '' THEN 'empty'
+                     WHEN NOT parsed THEN 'invalid_json'
+                     WHEN ttype IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                          AND (raw IS NULL OR raw NOT BETWEEN -62135596800 AND 253402300799) THEN 'out_of_range'
+                     ELSE 'ok' END AS status FROM s),
+d AS (SELECT *, CASE WHEN status = 'ok' THEN coalesce(raw, 0) END AS seconds FROM c)
+SELECT topic, partition, "offset", key, value, append_time, status, seconds,
+       strftime(to_timestamp(seconds), '%Y%m%d') AS dt FROM d
+"""
+
+MESSAGE_DAYS_SQL = f'SELECT topic, partition, "offset", seconds, dt FROM ({MESSAGE_STATUS_SQL})'
+
+MALFORMED_MESSAGES_SQL = f"""
+SELECT topic, partition, "offset", value, status AS reason FROM ({MESSAGE_STATUS_SQL}) WHERE status <> 'ok'
+"""
+
+_OK_SQL = f"(SELECT * FROM ({MESSAGE_STATUS_SQL}) WHERE status = 'ok')"
+
+DAILY_MESSAGE_COUNTS_SQL = f"""
+SELECT dt, count(*) AS messages, count(DISTINCT key) AS keys FROM {_OK_SQL} GROUP BY dt
+"""
+
+APPROX_DAILY_DISTINCT_KEYS_SQL = f"SELECT dt, count(DISTINCT key) AS approx_keys FROM {_OK_SQL} GROUP BY dt"
+
+STREAM_DAILY_COUNTS_SQL = f"SELECT topic, dt, count(*) AS messages FROM {_OK_SQL} GROUP BY topic, dt"
+
+DAILY_EVENT_TYPE_COUNTS_SQL = f"""
+SELECT dt, CASE WHEN json_type(value, '$.event') = 'VARCHAR' THEN json_extract_string(value, '$.event') END AS event,
+       count(*) AS messages
+FROM {_OK_SQL} WHERE topic = 'app_events' GROUP BY ALL
+"""
+
+BILLING_DAILY_AMOUNTS_SQL = f"""
+SELECT dt, CASE WHEN json_type(value, '$.currency') = 'VARCHAR' THEN json_extract_string(value, '$.currency') END AS currency,
+       count(*) AS messages,
+       sum(CASE WHEN json_type(value, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                THEN CAST(json_extract(value, '$.amount') AS DOUBLE) END) AS total
+FROM {_OK_SQL} WHERE topic = 'billing' GROUP BY ALL
+"""
+
+LATE_MESSAGE_COUNTS_SQL = f"""
+WITH l AS (SELECT strftime(append_time, '%Y%m%d') AS send_dt,
+                  CAST(date_diff('day', CAST(to_timestamp(seconds) AS DATE), CAST(append_time AS DATE)) AS INTEGER) AS days_late
+           FROM {_OK_SQL})
+SELECT send_dt, days_late, count(*) AS messages FROM l WHERE days_late >= 1 GROUP BY ALL
+"""
+
+_LOADED_SQL = f"""
+(SELECT s.topic, s.partition, s."offset", s.dt, s.value FROM {_OK_SQL} s
+ LEFT JOIN offset_ledger l ON l.topic = s.topic AND l.partition = s.partition
+ WHERE s."offset" >= coalesce(l.next_offset, 0))
+"""
+
+MESSAGE_DAY_LOAD_SQL = f"SELECT * FROM {_LOADED_SQL}"
+
+DAY_RANGE_READ_SQL = f"""
+SELECT topic, dt, value FROM {_LOADED_SQL} WHERE dt >= '20261201' AND dt < '20261208'
+"""
+
+COMPACT_DAY_TABLE_SQL = f"SELECT topic, dt, value FROM {_LOADED_SQL}"
+
+STREAM_LOAD_BY_DAY_SQL = f'SELECT topic, partition, "offset", dt, value FROM {_OK_SQL}'
