@@ -408,3 +408,18 @@ def compress_compact(spark: SparkSession, tables_dir: str, num_files: int = 5) -
 
 
 COMPRESS_COMPACT_SQL = "SELECT line FROM doc_lines"
+
+
+# All ordered pairs of rows with different texts sharing three distinct tokens, by brute force.
+TOKEN_OVERLAP_PAIRS_SQL = """
+WITH t AS (
+  SELECT file_path, line_no, line,
+         list_distinct(CASE WHEN line = '' THEN ['']
+              WHEN regexp_replace(line, '[ \\t\\n\\x0B\\f\\r]+$', '') = '' THEN []::VARCHAR[]
+              ELSE regexp_split_to_array(regexp_replace(line, '[ \\t\\n\\x0B\\f\\r]+$', ''), '[ \\t\\n\\x0B\\f\\r]') END) AS toks
+  FROM doc_lines)
+SELECT a.file_path AS left_path, a.line_no AS left_line_no, b.file_path AS right_path, b.line_no AS right_line_no,
+       list_sort(list_intersect(a.toks, b.toks)) AS shared_tokens, a.line AS left_line, b.line AS right_line
+FROM t a JOIN t b ON a.line <> b.line
+WHERE len(list_intersect(a.toks, b.toks)) >= 3
+"""
