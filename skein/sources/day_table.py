@@ -72,8 +72,10 @@ def load_by_day(
     if not todo:
         return loaded.limit(0)
     rid = run_id(todo)
+    # Rebalance on the day: few files per day folder, and AQE splits a hot day over several tasks.
     (
         loaded.select("value", "dt", F.lit(rid).alias("run"))
+        .hint("rebalance", "dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", codec)

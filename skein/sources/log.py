@@ -22,8 +22,14 @@ PARTITION_KEY = ["topic", "partition"]
 
 
 def distinct_messages(log: DataFrame) -> DataFrame:
-    """One row per message; redelivered copies (same topic, partition, offset) removed."""
-    return log.dropDuplicates(MESSAGE_KEY)
+    """One row per message; redelivered copies (same topic, partition, offset) removed.
+
+    Copies of a message are identical rows, so a distinct over the selected
+    columns keeps exactly one per identity. It plans as a hash aggregate with
+    map-side combining; keying on the identity alone would keep a ``first``
+    string buffer per key and force a sort-based aggregate over the log.
+    """
+    return log.distinct()
 
 
 def log_ends(log: DataFrame) -> DataFrame:
