@@ -21,6 +21,46 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 PARTITION_KEY = ["topic", "partition"]
 
 
+def kafka_log(
+    spark: SparkSession,
+    brokers: str,
+    topic: str,
+    starting: str = "earliest",
+    ending: str = "latest",
+    stream: bool = False,
+) -> DataFrame:
+    """A Kafka topic in the log shape ``topic, partition, offset, key, value, append_time``.
+
+    ``starting`` / ``ending`` take Kafka's JSON offset maps, for example
+    ``{"t": {"0": 42}}`` built from a ledger, so a batch read covers exactly
+    the planned ranges. Needs the Spark Kafka connector on the classpath.
+    """
+    reader = spark.readStream if stream else spark.read
+    reader = reader.format("kafka").option("kafka.bootstrap.servers", brokers).option("subscribe", topic)
+    reader = reader.option("startingOffsets", starting)
+    if not stream:
+        reader = reader.option("endingOffsets", ending)
+    raw = reader.load()
+    return raw.select(
+        "topic",
+        "partition",
+        "offset",
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("timestamp").alias("append_time"),
+    )
+
+
+def offsets_json(ranges_rows, field: str) -> str:
+    """Kafka's offset map for one field (``from_offset`` or ``until_offset``) of planned ranges."""
+    import json
+
+    out: dict = {}
+    for r in ranges_rows:
+        out.setdefault(r["topic"], {})[str(r["partition"])] = int(r[field])
+    return json.dumps(out)
+
+
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per message; redelivered copies (same topic, partition, offset) removed.
 
