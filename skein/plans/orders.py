@@ -227,11 +227,10 @@ PROBLEMS = ("bad_count", "no_product", "no_user", "repeated")
 
 def validate_orders(orders: DataFrame) -> DataFrame:
     """One row per ``order_id`` with its copies and a sorted array of problems."""
-    per_order = orders.groupBy("order_id").agg(
-        F.any_value("user_id").alias("user_id"),
-        F.any_value("product_id").alias("product_id"),
-        F.any_value("count").alias("count"),
-        F.count(F.lit(1)).alias("copies"),
+    # Rows with one order_id are identical copies, so grouping on every column
+    # keeps one row per order and plans as a hash aggregate.
+    per_order = orders.groupBy("order_id", "user_id", "product_id", "count").agg(
+        F.count(F.lit(1)).alias("copies")
     )
     checks = F.array(
         F.when(F.col("count").isNull() | (F.col("count") < 1), F.lit("bad_count")),
