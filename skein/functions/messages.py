@@ -71,17 +71,22 @@ def day_of_seconds(seconds) -> Column:
 
 
 def message_status(value, doc: Column | None = None) -> tuple[Column, Column]:
-    """``(status, seconds)`` for a message value.
+    """``(status, seconds)`` for a message value, as standalone expressions.
 
     ``status`` is ``ok`` or the reason the message is malformed; ``seconds``
-    is the event time for well-formed messages and NULL otherwise.
+    is the event time for well-formed messages and NULL otherwise. Prefer
+    ``with_message_day`` on DataFrames: it computes each part once per row.
     """
     v = _col(value)
     doc = parse_json(v) if doc is None else doc
-    ts = F.try_variant_get(doc, "$.timestamp", "variant")
-    is_num = _is_number(ts)
+    is_num = _is_number(F.try_variant_get(doc, "$.timestamp", "variant"))
     raw = F.when(is_num, F.try_variant_get(doc, "$.timestamp", "bigint"))
-    status = (
+    status = _status(v, doc, is_num, raw)
+    return status, F.when(status == STATUS_OK, F.coalesce(raw, F.lit(0).cast("bigint")))
+
+
+def _status(v: Column, doc: Column, is_num: Column, raw: Column) -> Column:
+    return (
         F.when(v.isNull(), F.lit("null"))
         .when(v == "", F.lit("empty"))
         .when(doc.isNull(), F.lit("invalid_json"))
@@ -91,18 +96,28 @@ def message_status(value, doc: Column | None = None) -> tuple[Column, Column]:
         )
         .otherwise(F.lit(STATUS_OK))
     )
-    seconds = F.when(status == STATUS_OK, F.coalesce(raw, F.lit(0).cast("bigint")))
-    return status, seconds
 
 
 def with_message_day(df, value: str = "value", keep_doc: bool = False):
     """Add ``status``, ``seconds`` and ``dt`` (NULL unless well formed) to ``df``.
 
-    With ``keep_doc`` the parsed document stays available as ``doc`` for
-    further field extraction.
+    Each step is its own column, so the JSON document is parsed once and its
+    ``timestamp`` field inspected once per row. The results leave through a
+    one-row generator: later filters on them cannot be pushed below it, which
+    would otherwise substitute the whole parse into every pushed predicate.
+    With ``keep_doc`` the parsed document stays available as ``doc``.
     """
-    out = df.withColumn("doc", parse_json(value))
-    status, seconds = message_status(value, F.col("doc"))
-    out = out.withColumn("status", status).withColumn("seconds", seconds)
-    out = out.withColumn("dt", F.when(F.col("status") == STATUS_OK, day_of_seconds("seconds")))
-    return out if keep_doc else out.drop("doc")
+    base = df.columns
+    v = F.col(value)
+    out = df.withColumn("_doc", parse_json(value))
+    out = out.withColumn("_ts_num", _is_number(F.try_variant_get(F.col("_doc"), "$.timestamp", "variant")))
+    out = out.withColumn("_ts_raw", F.when(F.col("_ts_num"), F.try_variant_get(F.col("_doc"), "$.timestamp", "bigint")))
+    out = out.withColumn("_status", _status(v, F.col("_doc"), F.col("_ts_num"), F.col("_ts_raw")))
+    out = out.withColumn(
+        "_seconds", F.when(F.col("_status") == STATUS_OK, F.coalesce(F.col("_ts_raw"), F.lit(0).cast("bigint")))
+    )
+    out = out.withColumn("_dt", F.when(F.col("_status") == STATUS_OK, day_of_seconds("_seconds")))
+    fields = [F.col("_status").alias("status"), F.col("_seconds").alias("seconds"), F.col("_dt").alias("dt")]
+    if keep_doc:
+        fields.append(F.col("_doc").alias("doc"))
+    return out.select(*base, F.inline(F.array(F.struct(*fields))))

@@ -5,6 +5,8 @@ Messages are identified by ``(topic, partition, offset)``; copies count once.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,25 +16,37 @@ from skein.sources.log import MESSAGE_KEY, PARTITION_KEY, distinct_messages
 
 
 def message_days(log: DataFrame) -> DataFrame:
-    """``topic, partition, offset, seconds, dt`` per message; NULLs mark malformed ones."""
-    return with_message_day(distinct_messages(log.select(*MESSAGE_KEY, "value"))).select(
-        *MESSAGE_KEY, "seconds", "dt"
-    )
+    """``topic, partition, offset, seconds, dt`` per message; NULLs mark malformed ones.
 
+    Values are parsed before copies are removed (copies are identical, so they
+    parse alike), so only the small derived columns are shuffled.
+    """
+    parsed = with_message_day(log.select(*MESSAGE_KEY, "value"))
+    return distinct_messages(parsed.select(*MESSAGE_KEY, "seconds", "dt"))
 
-def well_formed(log: DataFrame, cols=("key",), keep_doc: bool = False) -> DataFrame:
-    """Distinct well-formed messages with ``dt`` (and ``doc`` when asked)."""
-    msgs = distinct_messages(log.select(*MESSAGE_KEY, "value", *cols))
-    out = with_message_day(msgs, keep_doc=keep_doc).where(F.col("status") == STATUS_OK)
-    return out.drop("status")
+
+def well_formed(log: DataFrame, cols=("key",), fields: Mapping[str, Callable] | None = None) -> DataFrame:
+    """Distinct well-formed messages: identity, ``cols``, ``seconds``, ``dt`` and ``fields``.
+
+    ``fields`` maps output names to functions of the parsed JSON document;
+    they are evaluated before deduplication so the value itself is never
+    shuffled.
+    """
+    fields = dict(fields or {})
+    parsed = with_message_day(log.select(*MESSAGE_KEY, "value", *cols), keep_doc=bool(fields))
+    parsed = parsed.where(F.col("status") == STATUS_OK)
+    for name, fn in fields.items():
+        parsed = parsed.withColumn(name, fn(F.col("doc")))
+    return distinct_messages(parsed.select(*MESSAGE_KEY, *cols, "seconds", "dt", *fields))
 
 
 def malformed_messages(log: DataFrame) -> DataFrame:
-    """``topic, partition, offset, value, reason`` for messages a day load drops."""
-    msgs = with_message_day(distinct_messages(log.select(*MESSAGE_KEY, "value")))
-    return msgs.where(F.col("status") != STATUS_OK).select(
-        *MESSAGE_KEY, "value", F.col("status").alias("reason")
-    )
+    """``topic, partition, offset, value, reason`` for messages a day load drops.
+
+    Only malformed rows reach the deduplicating shuffle.
+    """
+    msgs = with_message_day(log.select(*MESSAGE_KEY, "value")).where(F.col("status") != STATUS_OK)
+    return distinct_messages(msgs.select(*MESSAGE_KEY, "value", F.col("status").alias("reason")))
 
 
 def offset_gaps(log: DataFrame) -> DataFrame:

@@ -74,11 +74,18 @@ SELECT topic, partition, from_offset, greatest(from_offset, coalesce(log_end, fr
 
 
 def _load_all_topics(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
+    """Load each topic of the log into its own day table, topics running concurrently.
+
+    Read ranges for all topics are planned with one pass over the log.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     log = _log(spark, tables_dir)
     ledger = _ledger(spark, tables_dir)
-    topics = [r["topic"] for r in log.select("topic").distinct().collect()]
-    loaded = []
-    for topic in sorted(topics):
+    ranges = mlog.plan_ranges(log, ledger)
+    topics = sorted({r["topic"] for r in ranges.collect()} & set(_loaded_topics(spark, tables_dir)))
+
+    def load(topic: str) -> DataFrame:
         settings = {
             "table": topic,
             "base_path": f"{work}/base",
@@ -86,7 +93,10 @@ def _load_all_topics(spark: SparkSession, tables_dir: str, work: str) -> DataFra
             "topic": topic,
             "brokers": "stored-log",
         }
-        loaded.append(load_by_day(log, ledger, settings))
+        return load_by_day(log, ledger, settings, ranges=ranges)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(topics))) as pool:
+        loaded = list(pool.map(load, topics))
     out = loaded[0]
     for df in loaded[1:]:
         out = out.unionByName(df)
@@ -248,10 +258,12 @@ def daily_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def billing_daily_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Billed messages and total amount per event day and currency."""
     log = _log(spark, tables_dir).where(F.col("topic") == "billing")
-    msgs = ops.well_formed(log, keep_doc=True)
+    fields = {
+        "currency": lambda doc: json_string(doc, "currency"),
+        "amount": lambda doc: json_number(doc, "amount", "double"),
+    }
     return (
-        msgs.select("dt", json_string(F.col("doc"), "currency").alias("currency"),
-                    json_number(F.col("doc"), "amount", "double").alias("amount"))
+        ops.well_formed(log, cols=(), fields=fields)
         .groupBy("dt", "currency")
         .agg(F.count(F.lit(1)).alias("messages"), F.sum("amount").alias("total"))
     )
@@ -260,9 +272,8 @@ def billing_daily_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Application events per event day and event name."""
     log = _log(spark, tables_dir).where(F.col("topic") == "app_events")
-    msgs = ops.well_formed(log, keep_doc=True)
     return (
-        msgs.select("dt", json_string(F.col("doc"), "event").alias("event"))
+        ops.well_formed(log, cols=(), fields={"event": lambda doc: json_string(doc, "event")})
         .groupBy("dt", "event")
         .agg(F.count(F.lit(1)).alias("messages"))
     )

@@ -31,7 +31,7 @@ def stream_load_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     for q in start_load_by_day(stream, f"{work}/tables", f"{work}/checkpoints", _topics(spark, tables_dir)):
         q.awaitTermination()
     log = table(spark, tables_dir, "log_messages")
-    return ops.well_formed(log, cols=()).select(*MESSAGE_KEY, "dt", "value")
+    return ops.well_formed(log, cols=("value",)).select(*MESSAGE_KEY, "dt", "value")
 
 
 def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

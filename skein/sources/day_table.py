@@ -8,7 +8,8 @@ is. Malformed messages are dropped but still consumed.
 Exactly-once: each load writes below ``dt=.../run=<id>/``, where the run ID is
 derived from the starting offsets. Writes use dynamic partition overwrite, so
 a rerun after a failure replaces only its own files; the ledger is saved only
-after the data is committed, and a rerun with nothing new writes nothing.
+after the data is committed, as a new numbered version, and a rerun with
+nothing new writes nothing.
 """
 
 from __future__ import annotations
@@ -50,18 +51,59 @@ def ledger_path(base_path: str, table: str) -> str:
     return f"{base_path.rstrip('/')}/_offsets/{table}"
 
 
+LEDGER_SCHEMA = "topic string, partition int, next_offset bigint, committed_at timestamp"
+
+
+def load_ledger(spark: SparkSession, base_path: str, table: str, initial: DataFrame | None = None) -> DataFrame:
+    """The latest saved ledger of ``table``, or ``initial`` (else empty) before the first save.
+
+    Ledgers are saved as numbered versions ``batch=<n>`` and never rewritten
+    in place, so a crash while saving leaves the previous version intact.
+    """
+    root = ledger_path(base_path, table)
+    try:
+        saved = spark.read.schema(LEDGER_SCHEMA + ", batch int").parquet(root)
+        latest = saved.agg(F.max("batch")).first()[0]
+    except Exception:
+        latest = None
+    if latest is None:
+        return initial if initial is not None else spark.createDataFrame([], LEDGER_SCHEMA)
+    return saved.where(F.col("batch") == latest).drop("batch")
+
+
+def save_ledger(spark: SparkSession, base_path: str, table: str, ledger: DataFrame) -> None:
+    """Save ``ledger`` as the next version; it holds one row per topic partition."""
+    root = ledger_path(base_path, table)
+    try:
+        latest = spark.read.schema(LEDGER_SCHEMA + ", batch int").parquet(root).agg(F.max("batch")).first()[0]
+    except Exception:
+        latest = None
+    version = 0 if latest is None else latest + 1
+    rows = ledger.select("topic", "partition", "next_offset", "committed_at").collect()
+    frozen = spark.createDataFrame(rows, LEDGER_SCHEMA)
+    frozen.coalesce(1).write.mode("errorifexists").parquet(f"{root}/batch={version}")
+
+
 def load_by_day(
-    log: DataFrame, ledger: DataFrame, settings: Mapping[str, str], codec: str = LZOP_CODEC
+    log: DataFrame,
+    ledger: DataFrame,
+    settings: Mapping[str, str],
+    codec: str = LZOP_CODEC,
+    ranges: DataFrame | None = None,
 ) -> DataFrame:
     """Load one topic's new messages into its day table and save the new ledger.
 
-    Returns the loaded rows ``topic, partition, offset, dt, value``.
+    ``ranges`` may carry read ranges already planned for several topics; only
+    this topic's rows are used. Returns the loaded rows ``topic, partition,
+    offset, dt, value``.
     """
     check_settings(settings)
     spark = log.sparkSession
     topic = settings["topic"]
-    ranges = mlog.plan_ranges(log.where(F.col("topic") == topic), ledger, [topic])
-    rows = ranges.collect()
+    if ranges is None:
+        ranges = mlog.plan_ranges(log.where(F.col("topic") == topic), ledger, [topic])
+    rows = [r for r in ranges.collect() if r["topic"] == topic]
+    ranges = spark.createDataFrame(rows, "topic string, partition int, from_offset bigint, until_offset bigint")
     todo = [r for r in rows if r["until_offset"] > r["from_offset"]]
     messages = mlog.read_log_range(log.where(F.col("topic") == topic), ranges)
     loaded = (
@@ -82,8 +124,7 @@ def load_by_day(
         .partitionBy("dt", "run")
         .text(table_path(settings["output_path"], settings["table"]))
     )
-    updated = mlog.new_ledger(ledger, ranges)
-    updated.write.mode("overwrite").parquet(ledger_path(settings["base_path"], settings["table"]))
+    save_ledger(spark, settings["base_path"], settings["table"], mlog.new_ledger(ledger, ranges))
     return loaded
 
 

@@ -138,10 +138,3 @@ def new_ledger(ledger: DataFrame, ranges: DataFrame, committed_at=None) -> DataF
         ranges.select(*PARTITION_KEY), PARTITION_KEY, "left_anti"
     )
     return kept.unionByName(loaded)
-
-
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Read a saved ledger table."""
-    return spark.read.schema(
-        "topic string, partition int, next_offset bigint, committed_at timestamp"
-    ).parquet(path)

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from skein.sources import log as mlog
-from skein.sources.day_table import load_by_day, read_day_table
+from skein.sources.day_table import load_by_day, load_ledger, read_day_table
 from skein.streaming.day_load import read_log_stream, stream_daily_counts, stream_load_by_day
 
 SCHEMA = "topic string, partition int, offset bigint, key string, value string, append_time timestamp"
@@ -44,7 +44,7 @@ def test_load_is_exactly_once(spark, work):
     empty = spark.createDataFrame([], LEDGER)
     loaded = load_by_day(first, empty, s)
     assert loaded.count() == 2
-    led = mlog.read_ledger(spark, f"{work}/base/_offsets/t")
+    led = load_ledger(spark, work + "/base", "t")
     assert sorted((r.partition, r.next_offset) for r in led.collect()) == [(0, 2), (1, 1)]
 
     # A rerun from the same offsets (as after a crash before the ledger was saved) replaces its own files.
@@ -53,7 +53,7 @@ def test_load_is_exactly_once(spark, work):
 
     # New data, including a message for an old day, goes to its own day.
     more = first.unionByName(_log(spark, [("t", 0, 2, '{"timestamp":86400}'), ("t", 0, 2, '{"timestamp":86400}')]))
-    load_by_day(more, mlog.read_ledger(spark, f"{work}/base/_offsets/t"), s)
+    load_by_day(more, load_ledger(spark, work + "/base", "t"), s)
     days = sorted((r.dt, r.value) for r in read_day_table(spark, f"{work}/out/t").collect())
     assert days == [
         ("19691231", '{"timestamp":-1}'),
@@ -62,7 +62,7 @@ def test_load_is_exactly_once(spark, work):
     ]
     # Nothing new: nothing is written.
     before = len(glob.glob(f"{work}/out/t/**/part-*", recursive=True))
-    assert load_by_day(more, mlog.read_ledger(spark, f"{work}/base/_offsets/t"), s).count() == 0
+    assert load_by_day(more, load_ledger(spark, work + "/base", "t"), s).count() == 0
     assert len(glob.glob(f"{work}/out/t/**/part-*", recursive=True)) == before
     assert all(f.endswith(".lzo") for f in glob.glob(f"{work}/out/t/**/part-*", recursive=True))
     assert read_day_table(spark, f"{work}/out/t", "19700101", "20240101").count() == 1
