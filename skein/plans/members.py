@@ -13,7 +13,7 @@ from skein.functions.text import field
 from skein.operators import aggregates
 from skein.operators.bloom import BloomFilter, bloom_build
 from skein.session import new_job_dir, table
-from skein.sources.lines import write_text
+from skein.sources.lines import read_lines, write_text
 
 
 def _members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +66,15 @@ def bloom_build_members(spark: SparkSession, tables_dir: str, fpp: float = 0.01)
         [(saved.expected, saved.fpp, saved.m, saved.k, expected)],
         "expected bigint, fpp double, m bigint, k int, lines_added bigint",
     )
+
+
+def bloom_build_job(spark: SparkSession, input_path: str, output_path: str, fpp: float = 0.01) -> BloomFilter:
+    """Build a filter over every line of the plain or gzip text files under ``input_path``.
+
+    The filter is sized for the number of lines (repeats included) and saved
+    under ``output_path`` with its size, hash count and hash name.
+    """
+    lines = read_lines(spark, input_path)
+    bloom = bloom_build(lines, "line", lines.count(), fpp)
+    bloom.save(output_path)
+    return BloomFilter.load(spark, output_path)

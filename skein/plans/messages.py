@@ -141,7 +141,9 @@ def compact_day_table(spark: SparkSession, tables_dir: str, num_files: int = 5)
     work = new_job_dir(spark, "compact_day_table")
     _load_all_topics(spark, tables_dir, work)
     topics = _loaded_topics(spark, tables_dir)
-    for t in topics:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def compact_topic(t: str) -> None:
         source = (
             spark.read.schema("value string, dt string, run string")
             .option("io.compression.codecs", LZOP_CODEC)
@@ -158,6 +160,9 @@ def compact_day_table(spark: SparkSession, tables_dir: str, num_files: int = 5)
             group_by=["_file"],
             partition_by=["dt"],
         )
+
+    with ThreadPoolExecutor(max_workers=max(1, len(topics))) as pool:
+        list(pool.map(compact_topic, topics))
     parts = [
         spark.read.schema("value string, dt string")
         .option("io.compression.codecs", LZOP_CODEC)

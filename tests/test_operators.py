@@ -255,3 +255,19 @@ def test_write_text_and_read_gzip(spark, work):
     write_text(df, work + "/t", ["k", "v"], compression="gzip")
     assert glob.glob(work + "/t/*.gz")
     assert sorted(r.line for r in read_lines(spark, work + "/t").collect()) == ["a b\t1", "c"]
+
+
+def test_bloom_build_job_reads_gzip_folder(spark, work):
+    import gzip
+
+    from skein.plans.members import bloom_build_job
+
+    os.makedirs(work + "/members")
+    with open(work + "/members/a.txt", "w") as f:
+        f.write("dev-1\ndev-2\n\ndev-2\n")
+    with gzip.open(work + "/members/b.txt.gz", "wt") as f:
+        f.write("dev-3\n")
+    bf = bloom_build_job(spark, work + "/members", work + "/bf")
+    assert bf.expected == 5 and bf.hash_name == "xxhash64"
+    probe = spark.createDataFrame([("dev-1",), ("dev-2",), ("dev-3",), ("",)], "k string")
+    assert bloom.might_contain(probe, "k", bf).count() == 4
