@@ -390,18 +390,29 @@ def fan_out_by_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("route", "file_path", "line_no", "offset", "line", "length")
 
 
-def compress_compact(spark: SparkSession, tables_dir: str, num_files: int = 5) -> DataFrame:
+# Lines per input split when a large file is divided, as a file reader splits big files.
+LINES_PER_SPLIT = 1_000_000
+
+
+def compress_compact(
+    spark: SparkSession, tables_dir: str, num_files: int = 5, lines_per_split: int = LINES_PER_SPLIT
+) -> DataFrame:
     """The doc lines rewritten as ``num_files`` lzop files, read back.
 
-    Lines of one input file stay together and in order in one output file.
+    Lines of one input split (a block of ``lines_per_split`` consecutive lines
+    of a file) stay together and in order in one output file, so a very large
+    file is spread over several output files instead of one task.
     """
     path = new_job_dir(spark, "compress_compact")
+    lines = _lines(spark, tables_dir, "doc_lines").withColumn(
+        "split", ((F.col("line_no") - 1) / lines_per_split).cast("bigint")
+    )
     compact(
-        _lines(spark, tables_dir, "doc_lines"),
+        lines,
         path,
         num_files=num_files,
         codec=LZOP_CODEC,
-        group_by=["file_path"],
+        group_by=["file_path", "split"],
         order_by=["line_no"],
     )
     return read_lines(spark, path, line_sep="\n").select("line")

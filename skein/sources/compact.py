@@ -24,14 +24,21 @@ def compact(
 
     Rows sharing ``group_by`` (for example the input file and split they came
     from) land in the same output file, in ``order_by`` order. Content is
-    unchanged, byte for byte. With ``partition_by`` each folder gets at most
-    ``num_files`` files.
+    unchanged, byte for byte. Without ``partition_by``, groups are dealt out
+    round-robin by a dense group number, so exactly ``num_files`` files are
+    written whenever there are that many groups; with ``partition_by`` each
+    folder gets at most ``num_files`` files.
     """
     groups = [F.col(g) for g in group_by]
-    slot = F.pmod(F.xxhash64(*groups), F.lit(num_files)) if groups else F.pmod(
-        F.xxhash64(F.col(line_col)), F.lit(num_files)
-    )
-    keyed = df.withColumn("_slot", slot.cast("int"))
+    if partition_by or not groups:
+        slot = F.pmod(F.xxhash64(*(groups or [F.col(line_col)])), F.lit(num_files))
+        keyed = df.withColumn("_slot", slot.cast("int"))
+    else:
+        from skein.operators.ids import dense_ids
+
+        numbered = dense_ids(df.select(*group_by).distinct(), [F.col(g) for g in group_by], col="_group_id")
+        slots = numbered.select(*group_by, (F.pmod(F.col("_group_id") - 1, F.lit(num_files))).cast("int").alias("_slot"))
+        keyed = df.join(slots, list(group_by))
     if partition_by:
         laid = keyed.repartition(*[F.col(p) for p in partition_by], F.col("_slot"))
     else:

@@ -242,12 +242,26 @@ def test_compaction_files_codec_and_grouping(spark, work):
     df = spark.createDataFrame(rows, "file_path string, line_no long, line string")
     compact(df, work + "/out", num_files=5, group_by=["file_path"], order_by=["line_no"])
     files = sorted(glob.glob(work + "/out/part-*"))
-    assert len(files) <= 5 and all(f.endswith(".lzo") for f in files)
+    assert len(files) == 5 and all(f.endswith(".lzo") for f in files)
     for f in files:
         with open(f, "rb") as h:
             assert h.read(9) == b"\x89LZO\x00\r\n\x1a\n"
     back = read_lines(spark, work + "/out", line_sep="\n")
     assert sorted(r.line for r in back.collect()) == sorted(r[2] for r in rows)
+    # Each input file's lines come back contiguous and in their original order.
+    src = {}
+    for f, no, line in sorted(rows, key=lambda r: (r[0], r[1])):
+        src.setdefault(f, []).append(line)
+    for path in files:
+        with_path = read_lines(spark, path, line_sep="\n").collect()
+        text = [r.line for r in with_path]
+        for lines in src.values():
+            if lines[0] in text and all(x in text for x in lines):
+                start = text.index(lines[0])
+                if text[start:start + len(lines)] == lines:
+                    break
+        else:
+            raise AssertionError(f"no input file found contiguously in {path}")
 
 
 def test_write_text_and_read_gzip(spark, work):
