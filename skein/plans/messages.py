@@ -339,7 +339,7 @@ def bloom_probe_messages(spark: SparkSession, tables_dir: str, fpp: float = 0.01
     return might_contain(_log(spark, tables_dir), "key", bloom).select("topic", "partition", "offset", "key")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result statements in DuckDB SQL
 
 # Distinct messages with their parse status, event seconds and UTC day.
 MESSAGE_STATUS_SQL = """
@@ -411,3 +411,48 @@ SELECT topic, dt, value FROM {_LOADED_SQL} WHERE dt >= '20261201' AND dt < '2026
 COMPACT_DAY_TABLE_SQL = f"SELECT topic, dt, value FROM {_LOADED_SQL}"
 
 STREAM_LOAD_BY_DAY_SQL = f'SELECT topic, partition, "offset", dt, value FROM {_OK_SQL}'
+
+
+# ---------------------------------------------------------------- log health and sizing
+
+
+def key_partition_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device keys found in more than one partition of a topic.
+
+    Key-based partitioning sends a key to one partition; a key seen in two
+    breaks per-key ordering downstream. Counts distinct messages; NULL keys
+    are left out.
+    """
+    msgs = mlog.distinct_messages(_log(spark, tables_dir).select(*mlog.MESSAGE_KEY, "key")).where(
+        F.col("key").isNotNull()
+    )
+    per_partition = msgs.groupBy("topic", "key", "partition").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_partition.groupBy("topic", "key")
+        .agg(F.count(F.lit(1)).alias("partitions"), F.sum("n").cast("bigint").alias("messages"))
+        .where(F.col("partitions") > 1)
+    )
+
+
+KEY_PARTITION_CONFLICTS_SQL = """
+SELECT topic, key, count(DISTINCT partition) AS partitions, count(*) AS messages
+FROM (SELECT DISTINCT topic, partition, "offset", key FROM log_messages)
+WHERE key IS NOT NULL GROUP BY topic, key HAVING count(DISTINCT partition) > 1
+"""
+
+
+def daily_topic_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed messages and text bytes per topic and event day: the size of each day folder
+    a load writes before compression (each value plus its line feed, in UTF-8).
+    """
+    log = _log(spark, tables_dir).withColumn("value_bytes", F.octet_length("value"))
+    msgs = ops.well_formed(log, cols=("value_bytes",))
+    return msgs.groupBy("topic", "dt").agg(
+        F.count(F.lit(1)).alias("messages"), (F.sum("value_bytes") + F.count(F.lit(1))).cast("bigint").alias("bytes")
+    )
+
+
+DAILY_TOPIC_BYTES_SQL = f"""
+SELECT topic, dt, count(*) AS messages, CAST(sum(octet_length(encode(value)) + 1) AS BIGINT) AS bytes
+FROM {_OK_SQL} GROUP BY topic, dt
+"""
