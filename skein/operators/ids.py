@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.text import utf8_length
-from skein.operators.running import running_positions
+from skein.operators.running import running_by_block, running_positions
 
 
 def unique_ids(df: DataFrame, col: str = "id") -> DataFrame:
@@ -60,12 +60,13 @@ def line_offsets(
     """Add the UTF-8 byte offset of each line in its file.
 
     A file is its lines in ``order_col`` order, each followed by one line feed.
-    Large files are split over several tasks (see ``running_positions``).
+    Large files are split over several tasks by blocks of line numbers (see
+    ``running_by_block``).
     """
-    out = running_positions(
+    out = running_by_block(
         df,
         [file_col],
-        [F.col(order_col).asc()],
+        order_col,
         value_col=utf8_length(line_col) + 1,
         pos_col="_off_pos",
         before_col=col,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.messages import STATUS_OK, with_message_day
-from skein.operators.running import running_positions
+from skein.operators.running import running_by_block
 from skein.sources.log import MESSAGE_KEY, PARTITION_KEY, distinct_messages
 
 
@@ -52,13 +52,11 @@ def malformed_messages(log: DataFrame) -> DataFrame:
 def offset_gaps(log: DataFrame) -> DataFrame:
     """Missing offset ranges ``[gap_start, gap_end)`` inside each partition.
 
-    A hot partition is spread over several tasks; the last offset before each
-    task's first row is carried in from the previous task.
+    A hot partition is cut into blocks of offsets handled by separate tasks;
+    the last offset before each block is carried in from earlier blocks.
     """
     offsets = log.select(*PARTITION_KEY, "offset").distinct()
-    ordered = running_positions(
-        offsets, PARTITION_KEY, [F.col("offset").asc()], last_col="offset", prev_col="prev_offset"
-    )
+    ordered = running_by_block(offsets, PARTITION_KEY, "offset", last_col="offset", prev_col="prev_offset")
     gaps = ordered.where(F.col("offset") > F.col("prev_offset") + 1)
     return gaps.select(
         *PARTITION_KEY,

@@ -113,3 +113,56 @@ def running_positions(
     internal = {_PID, _GROUP, "_cpid", "_cn", "_cs", "_cl", "_lpos", "_lval", "_lrun", "_lprev"}
     internal |= {f"_c_{i}" for i in range(len(groups))}
     return out.drop(*[c for c in out.columns if c in internal])
+
+
+def running_by_block(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    value_col: str | Column | None = None,
+    last_col: str | None = None,
+    block_size: int = 1 << 20,
+    pos_col: str = "pos",
+    before_col: str = "before",
+    prev_col: str = "prev",
+) -> DataFrame:
+    """``running_positions`` for a numeric order column, with no sampling and no checkpoint.
+
+    Each group is cut into blocks of ``block_size`` consecutive order values,
+    so no task holds more than one block of a hot group. Rows are hash
+    partitioned once on ``(group, block)``; a window numbers rows inside each
+    block, a small per-block table carries counts, sums and last values from
+    earlier blocks of the group, and its join back reuses the rows'
+    partitioning, so only the per-block table moves. Blocks are a pure
+    function of the data, so retried tasks see the same layout. Group columns
+    must not be NULL.
+    """
+    blk = "_blk"
+    keys = [*group_cols, blk]
+    based = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_size)).cast("bigint"))
+    w = Window.partitionBy(*keys).orderBy(order_col)
+    local = based.withColumn("_lpos", F.row_number().over(w))
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    if value_col is not None:
+        local = local.withColumn("_lval", _as_col(value_col)).withColumn(
+            "_lrun",
+            F.coalesce(F.sum("_lval").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+        aggs.append(F.sum("_lval").alias("_sum"))
+    if last_col is not None:
+        local = local.withColumn("_lprev", F.lag(last_col).over(w))
+        aggs.append(F.max_by(F.col(last_col), F.col("_lpos")).alias("_last"))
+    stats = local.groupBy(*keys).agg(*aggs)
+    prior = Window.partitionBy(*group_cols).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    carry_cols = [F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_cn")]
+    if value_col is not None:
+        carry_cols.append(F.coalesce(F.sum("_sum").over(prior), F.lit(0)).alias("_cs"))
+    if last_col is not None:
+        carry_cols.append(F.last("_last", ignorenulls=True).over(prior).alias("_cl"))
+    carries = stats.select(*keys, *carry_cols)
+    out = local.join(carries, keys, "left").withColumn(pos_col, F.col("_lpos") + F.col("_cn"))
+    if value_col is not None:
+        out = out.withColumn(before_col, F.col("_lrun") + F.col("_cs"))
+    if last_col is not None:
+        out = out.withColumn(prev_col, F.when(F.col("_lpos") == 1, F.col("_cl")).otherwise(F.col("_lprev")))
+    return out.drop(blk, "_lpos", "_lval", "_lrun", "_lprev", "_cn", "_cs", "_cl")

@@ -43,6 +43,24 @@ def test_running_positions_match_window_under_skew(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_running_by_block_matches_window_under_skew(spark):
+    from skein.operators.running import running_by_block
+
+    rng = random.Random(11)
+    rows = [("hot" if rng.random() < 0.6 else f"g{rng.randint(0, 30)}", i * 3 + rng.randint(0, 2), rng.randint(0, 9)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    got = running_by_block(df, ["g"], "o", value_col="v", last_col="o", block_size=64)
+    w = Window.partitionBy("g").orderBy("o")
+    want = (
+        df.withColumn("pos", F.row_number().over(w))
+        .withColumn("before", F.coalesce(F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("prev", F.lag("o").over(w))
+    )
+    cols = ["g", "o", "v", "pos", "before", "prev"]
+    a, b = got.select(*cols), want.select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_dense_ids_gap_free_under_any_partitioning(spark):
     df = spark.range(0, 2500).select((F.col("id") * 7919 % 2500).alias("k")).repartition(13)
     out = ids.dense_ids(df, [F.col("k")])

@@ -66,5 +66,18 @@ def test_top_k_is_take_ordered(spark, capsys):
 
 
 def test_running_positions_broadcast_only_edge_carries(spark, small, capsys):
-    p = plan(text.line_offsets(spark, small), capsys)
+    p = plan(orders.orders_grouped_by_product(spark, small).transform(lambda d: d), capsys)
+    assert "Scan parquet" in p
+    from skein.operators.running import running_positions
+
+    df = spark.range(1000).select((F.col("id") % 7).alias("g"), "id")
+    p = plan(running_positions(df, ["g"], ["id"]), capsys)
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
+
+
+def test_line_offsets_shuffle_rows_once(spark, small, capsys):
+    p = plan(text.line_offsets(spark, small), capsys)
+    assert "RangePartitioning" not in p
+    nodes = p.split("\n\n(")
+    moving_lines = [n for n in nodes if n.split("\n")[0].split(") ", 1)[-1].startswith("Exchange") and "line#" in n]
+    assert len(moving_lines) == 1
