@@ -34,9 +34,11 @@ def read_log_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", m
     return reader.parquet(folder)
 
 
-def _well_formed(stream: DataFrame) -> DataFrame:
-    unique = stream.select(*MESSAGE_KEY, "value").dropDuplicates(MESSAGE_KEY)
-    return with_message_day(unique).where(F.col("status") == STATUS_OK)
+def _well_formed(stream: DataFrame, dedupe: bool = True) -> DataFrame:
+    rows = stream.select(*MESSAGE_KEY, "value")
+    if dedupe:
+        rows = rows.dropDuplicates(MESSAGE_KEY)
+    return with_message_day(rows).where(F.col("status") == STATUS_OK)
 
 
 def stream_load_by_day(
@@ -46,15 +48,19 @@ def stream_load_by_day(
     topics: Sequence[str],
     codec: str = LZOP_CODEC,
     available_now: bool = True,
+    dedupe: bool = True,
 ) -> list[StreamingQuery]:
     """Start one query per topic appending values to ``<output>/<topic>/dt=yyyyMMdd/``.
 
     Each topic's table has its own checkpoint ``<checkpoint>/<topic>``. With
     ``available_now`` the queries process what is available and stop.
+    ``dedupe`` removes redelivered copies of a message with keyed state that
+    keeps every message identity; a Kafka source never repeats an offset, so
+    pass ``dedupe=False`` there and the load needs no state at all.
     """
     queries = []
     for topic in topics:
-        rows = _well_formed(stream.where(F.col("topic") == topic)).select("value", "dt")
+        rows = _well_formed(stream.where(F.col("topic") == topic), dedupe).select("value", "dt")
         writer = (
             rows.writeStream.format("text")
             .option("compression", codec)
@@ -70,14 +76,19 @@ def stream_load_by_day(
 
 
 def stream_daily_counts(
-    stream: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True
+    stream: DataFrame,
+    table_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    dedupe: bool = True,
 ) -> StreamingQuery:
     """Keep ``topic, dt, messages`` counts of well-formed messages up to date in ``table_path``.
 
-    Counts are kept in the query's state; after each micro-batch the full,
-    small count table is rewritten, so readers always see a complete result.
+    Counts are kept in the query's state (one row per topic and day); after
+    each micro-batch the full, small count table is rewritten, so readers
+    always see a complete result. ``dedupe`` as in ``stream_load_by_day``.
     """
-    counts = _well_formed(stream).groupBy("topic", "dt").agg(F.count(F.lit(1)).alias("messages"))
+    counts = _well_formed(stream, dedupe).groupBy("topic", "dt").agg(F.count(F.lit(1)).alias("messages"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_path)
