@@ -42,7 +42,11 @@ def main() -> None:
     if args.list or not args.job:
         print("\n".join(sorted(available)))
         return
-    spark = SparkSession.builder.appName(f"skein-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"skein-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = available[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
