@@ -34,7 +34,7 @@ def main() -> None:
     parser = argparse.ArgumentParser(prog="python -m skein")
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
-    parser.add_argument("--out", help="write the result as Parquet here")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args()
@@ -49,7 +49,7 @@ def main() -> None:
     )
     result = available[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

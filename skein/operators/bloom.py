@@ -58,12 +58,12 @@ class BloomFilter:
 
     def save(self, path: str) -> None:
         """Save the words as Parquet under ``path/bits`` and the sizing under ``path/meta``."""
-        self.bits.write.mode("overwrite").parquet(f"{path}/bits")
+        self.bits.write.parquet(f"{path}/bits")
         spark = self.bits.sparkSession
         spark.createDataFrame(
             [(self.m, self.k, self.expected, self.fpp, self.hash_name)],
             "m bigint, k int, expected bigint, fpp double, hash string",
-        ).coalesce(1).write.mode("overwrite").json(f"{path}/meta")
+        ).coalesce(1).write.json(f"{path}/meta")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "BloomFilter":

@@ -9,7 +9,7 @@ from skein.operators import messages as ops
 from skein.plans.messages import allow_duplicate_keys
 from skein.session import new_job_dir, table
 from skein.sources.log import MESSAGE_KEY
-from skein.streaming.day_load import read_log_stream, stream_daily_counts as start_daily_counts
+from skein.streaming.day_load import read_daily_counts, read_log_stream, stream_daily_counts as start_daily_counts
 from skein.streaming.day_load import stream_load_by_day as start_load_by_day
 
 LOG_TABLE_GLOB = "log_messages.parquet"
@@ -40,4 +40,4 @@ def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_job_dir(spark, "stream_daily_counts")
     stream = read_log_stream(spark, tables_dir, LOG_TABLE_GLOB)
     start_daily_counts(stream, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/counts").select("topic", "dt", F.col("messages").cast("bigint"))
+    return read_daily_counts(spark, f"{work}/counts").select("topic", "dt", F.col("messages").cast("bigint"))

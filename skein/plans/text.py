@@ -55,10 +55,13 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts
 
 
-def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Word count over a folder of plain or gzip text files, written as ``word TAB count``."""
+def word_count_job(spark: SparkSession, input_path: str, output_path: str, replace: bool = False) -> DataFrame:
+    """Word count over a folder of plain or gzip text files, written as ``word TAB count``.
+
+    With ``replace`` an existing output folder is replaced; otherwise it is an error.
+    """
     counts = aggregates.word_count(read_lines(spark, input_path))
-    write_text(counts, output_path, ["word", "count"])
+    write_text(counts, output_path, ["word", "count"], mode="overwrite" if replace else "errorifexists")
     return counts
 
 

@@ -19,6 +19,7 @@ def compact(
     group_by: Sequence[str] = (),
     order_by: Sequence[str] = (),
     partition_by: Sequence[str] = (),
+    mode: str = "errorifexists",
 ) -> None:
     """Rewrite ``line_col`` as ``num_files`` compressed text files (per ``partition_by`` folder).
 
@@ -44,7 +45,7 @@ def compact(
     else:
         laid = keyed.repartitionById(num_files, F.col("_slot"))
     laid = laid.sortWithinPartitions(*partition_by, *group_by, *order_by)
-    w = laid.select(F.col(line_col).alias("value"), *partition_by).write.mode("overwrite").option(
+    w = laid.select(F.col(line_col).alias("value"), *partition_by).write.mode(mode).option(
         "compression", codec
     )
     if partition_by:

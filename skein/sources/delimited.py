@@ -26,7 +26,7 @@ def read_delimited(
     )
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Write comma-separated files with a header in each; values with commas are quoted."""
     (
         df.write.mode(mode)

@@ -22,7 +22,7 @@ def fan_out(df: DataFrame, base: str, routes: Mapping[str, Route]) -> dict[str,
     """Write each route under ``base/<name>`` and return the routed DataFrames.
 
     The input is persisted so that it is computed once for all routes. Each
-    route is its own write in overwrite mode, so a retried run replaces it.
+    route is its own write, made by the route's writer.
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = {}

@@ -58,14 +58,14 @@ def write_text(
     path: str,
     cols: Sequence[str | Column],
     sep: str = "\t",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     compression: str | None = None,
     partition_by: Sequence[str] = (),
 ) -> None:
     """Write ``cols`` joined by ``sep`` as text lines; a NULL field is left out.
 
-    ``mode="overwrite"`` replaces the output folder; ``"errorifexists"`` fails
-    when it exists.
+    By default an existing output folder is an error; pass
+    ``mode="overwrite"`` to replace it.
     """
     fields = [F.col(c) if isinstance(c, str) else c for c in cols]
     out = df.select(F.concat_ws(sep, *[f.cast("string") for f in fields]).alias("value"), *partition_by)

@@ -84,14 +84,16 @@ def stream_daily_counts(
 ) -> StreamingQuery:
     """Keep ``topic, dt, messages`` counts of well-formed messages up to date in ``table_path``.
 
-    Counts are kept in the query's state (one row per topic and day); after
-    each micro-batch the full, small count table is rewritten, so readers
-    always see a complete result. ``dedupe`` as in ``stream_load_by_day``.
+    Counts are kept in the query's state (one row per topic and day); each
+    micro-batch publishes the full, small count table as a new version
+    ``batch=<id>``, so readers (``read_daily_counts``) always see a complete
+    result and nothing is rewritten in place. A replayed micro-batch rewrites
+    only its own version. ``dedupe`` as in ``stream_load_by_day``.
     """
     counts = _well_formed(stream, dedupe).groupBy("topic", "dt").agg(F.count(F.lit(1)).alias("messages"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        batch.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -101,3 +103,10 @@ def stream_daily_counts(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def read_daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest published version of a ``stream_daily_counts`` table."""
+    versions = spark.read.schema("topic string, dt string, messages bigint, batch bigint").parquet(table_path)
+    latest = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == latest).drop("batch")

@@ -55,6 +55,7 @@ def test_utf16_length(spark):
     assert [r[0] for r in df.select(utf16_length("line")).collect()] == [3, 1, 0]
 
 
+# Message bodies made up for the test, including deliberately broken JSON.
 DAY_CASES = [
     ('{"timestamp":1704067200}', "ok", 1704067200, "20240101"),
     ('{"timestamp":1704153599.9}', "ok", 1704153599, "20240101"),

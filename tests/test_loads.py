@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skein.sources import log as mlog
 from skein.sources.day_table import load_by_day, load_ledger, read_day_table
-from skein.streaming.day_load import read_log_stream, stream_daily_counts, stream_load_by_day
+from skein.streaming.day_load import read_daily_counts, read_log_stream, stream_daily_counts, stream_load_by_day
 
 SCHEMA = "topic string, partition int, offset bigint, key string, value string, append_time timestamp"
 LEDGER = "topic string, partition int, next_offset bigint, committed_at timestamp"
@@ -105,5 +105,5 @@ def test_stream_resumes_without_loss_or_repeats(spark, work):
         ("19700101", '{"timestamp":0}'),
         ("19700102", '{"timestamp":86400}'),
     ]
-    counts = {(r.topic, r.dt): r.messages for r in spark.read.parquet(work + "/counts").collect()}
+    counts = {(r.topic, r.dt): r.messages for r in read_daily_counts(spark, work + "/counts").collect()}
     assert counts == {("t", "19700101"): 2, ("t", "19700102"): 1}
