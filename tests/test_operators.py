@@ -303,3 +303,26 @@ def test_bloom_build_job_reads_gzip_folder(spark, work):
     assert bf.expected == 5 and bf.hash_name == "xxhash64"
     probe = spark.createDataFrame([("dev-1",), ("dev-2",), ("dev-3",), ("",)], "k string")
     assert bloom.might_contain(probe, "k", bf).count() == 4
+
+
+def test_many_to_many_keys_and_nulls(spark):
+    from skein.operators.joins import inner_join
+
+    left = spark.createDataFrame([("1", "l1"), ("1", "l2"), ("01", "l3"), (None, "l4")], "k string, a string")
+    right = spark.createDataFrame([("1", "r1"), ("1", "r2"), (None, "r3")], "k string, b string")
+    got = sorted((r.a, r.b) for r in inner_join(left, right, "k").collect())
+    assert got == [("l1", "r1"), ("l1", "r2"), ("l2", "r1"), ("l2", "r2")]
+    assert sorted(sort_merge_join(left, right, "k").collect()) == sorted(inner_join(left, right, "k").collect())
+
+
+def test_positional_operators_on_empty_input(spark):
+    from skein.operators.messages import offset_gaps
+
+    lines = spark.createDataFrame([], "file_path string, line_no bigint, line string")
+    assert ids.line_offsets(lines).count() == 0
+    assert ids.dense_ids(lines, [F.col("line"), F.col("file_path"), F.col("line_no")]).count() == 0
+    assert organize.shuffle_rows(lines, 1, ["file_path", "line_no"]).count() == 0
+    log = spark.createDataFrame([], "topic string, partition int, offset bigint")
+    assert offset_gaps(log).count() == 0
+    counts = ids.range_offsets(spark.createDataFrame([], "bucket int"), "bucket", 3).collect()
+    assert sorted(tuple(r) for r in counts) == [(0, 0, 1), (1, 0, 1), (2, 0, 1)]
