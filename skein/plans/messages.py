@@ -5,6 +5,9 @@ log health and traffic reports.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,8 +81,6 @@ def _load_all_topics(spark: SparkSession, tables_dir: str, work: str) -> DataFra
 
     Read ranges for all topics are planned with one pass over the log.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     log = _log(spark, tables_dir)
     ledger = _ledger(spark, tables_dir)
     ranges = mlog.plan_ranges(log, ledger)
@@ -97,6 +98,8 @@ def _load_all_topics(spark: SparkSession, tables_dir: str, work: str) -> DataFra
 
     with ThreadPoolExecutor(max_workers=max(1, len(topics))) as pool:
         loaded = list(pool.map(load, topics))
+    if not loaded:
+        return spark.createDataFrame([], "topic string, partition int, offset bigint, dt string, value string")
     out = loaded[0]
     for df in loaded[1:]:
         out = out.unionByName(df)
@@ -109,14 +112,15 @@ def message_day_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _read_tables(spark: SparkSession, tables_root: str, topics, from_dt=None, until_dt=None) -> DataFrame:
-    parts = [
-        read_day_table(spark, f"{tables_root}/{t}", from_dt, until_dt).withColumn("topic", F.lit(t))
-        for t in topics
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("topic", "dt", "value")
+    """Union of the topics' day tables; a topic that never loaded a message has none."""
+    out = spark.createDataFrame([], "topic string, dt string, value string")
+    for t in topics:
+        try:
+            part = read_day_table(spark, f"{tables_root}/{t}", from_dt, until_dt)
+        except AnalysisException:
+            continue
+        out = out.unionByName(part.withColumn("topic", F.lit(t)).select("topic", "dt", "value"))
+    return out
 
 
 def _loaded_topics(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -136,45 +140,30 @@ def compact_day_table(spark: SparkSession, tables_dir: str, num_files: int = 5)
     """Each day folder of the loaded tables rewritten as at most five lzop files, read back.
 
     The compacted copy is written to a new table root, so readers of the old
-    root never see a half-written folder.
+    root never see a half-written folder. Topics are compacted concurrently.
     """
     work = new_job_dir(spark, "compact_day_table")
     _load_all_topics(spark, tables_dir, work)
     topics = _loaded_topics(spark, tables_dir)
-    from concurrent.futures import ThreadPoolExecutor
 
     def compact_topic(t: str) -> None:
-        source = (
-            spark.read.schema("value string, dt string, run string")
-            .option("io.compression.codecs", LZOP_CODEC)
-            .option("lineSep", "\n")
-            .text(f"{work}/tables/{t}")
-            .select("value", "dt", F.col("_metadata.file_path").alias("_file"))
-        )
+        try:
+            source = read_day_table(spark, f"{work}/tables/{t}", with_file=True)
+        except AnalysisException:
+            return
         compact(
             source,
             f"{work}/compacted/{t}",
             num_files=num_files,
             codec=LZOP_CODEC,
             line_col="value",
-            group_by=["_file"],
+            group_by=["file"],
             partition_by=["dt"],
         )
 
     with ThreadPoolExecutor(max_workers=max(1, len(topics))) as pool:
         list(pool.map(compact_topic, topics))
-    parts = [
-        spark.read.schema("value string, dt string")
-        .option("io.compression.codecs", LZOP_CODEC)
-        .option("lineSep", "\n")
-        .text(f"{work}/compacted/{t}")
-        .withColumn("topic", F.lit(t))
-        for t in topics
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("topic", "dt", "value")
+    return _read_tables(spark, f"{work}/compacted", topics)
 
 
 # ---------------------------------------------------------------- event days

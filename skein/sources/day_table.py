@@ -129,12 +129,17 @@ def load_by_day(
 
 
 def read_day_table(
-    spark: SparkSession, path: str, from_dt: str | None = None, until_dt: str | None = None
+    spark: SparkSession,
+    path: str,
+    from_dt: str | None = None,
+    until_dt: str | None = None,
+    with_file: bool = False,
 ) -> DataFrame:
     """``dt, value`` of a day table, ``from_dt <= dt < until_dt`` as text.
 
     The schema is explicit so ``dt`` stays text with its leading zeros, and
     the day filter prunes folders outside the range before any file is read.
+    ``with_file`` adds the file each line was read from as ``file``.
     """
     df = (
         spark.read.schema("value string, dt string, run string")
@@ -146,4 +151,6 @@ def read_day_table(
         df = df.where(F.col("dt") >= F.lit(from_dt))
     if until_dt is not None:
         df = df.where(F.col("dt") < F.lit(until_dt))
+    if with_file:
+        return df.select("dt", "value", F.col("_metadata.file_path").alias("file"))
     return df.select("dt", "value")

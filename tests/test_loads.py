@@ -107,3 +107,17 @@ def test_stream_resumes_without_loss_or_repeats(spark, work):
     ]
     counts = {(r.topic, r.dt): r.messages for r in read_daily_counts(spark, work + "/counts").collect()}
     assert counts == {("t", "19700101"): 2, ("t", "19700102"): 1}
+
+
+def test_jobs_with_a_fully_loaded_topic(spark, work):
+    from skein.plans import messages
+
+    folder = work + "/tables"
+    # A made-up log: topic a is fully loaded already, topic b has one new message.
+    _log(spark, [("a", 0, 0, '{"timestamp":0}'), ("a", 0, 1, '{"timestamp":0}'), ("b", 0, 0, '{"timestamp":86400}')]) \
+        .write.parquet(folder + "/log_messages.parquet")
+    spark.createDataFrame([("a", 0, 2)], "topic string, partition int, next_offset bigint") \
+        .withColumn("committed_at", F.current_timestamp()).write.parquet(folder + "/offset_ledger.parquet")
+    assert [(r.topic, r.dt) for r in messages.message_day_load(spark, folder).collect()] == [("b", "19700102")]
+    assert [(r.topic, r.dt) for r in messages.day_range_read(spark, folder, "19700101", "19700103").collect()] == [("b", "19700102")]
+    assert [(r.topic, r.dt) for r in messages.compact_day_table(spark, folder).collect()] == [("b", "19700102")]
