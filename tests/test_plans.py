@@ -81,3 +81,15 @@ def test_line_offsets_shuffle_rows_once(spark, small, capsys):
     nodes = p.split("\n\n(")
     moving_lines = [n for n in nodes if n.split("\n")[0].split(") ", 1)[-1].startswith("Exchange") and "line#" in n]
     assert len(moving_lines) == 1
+
+
+def test_dense_ids_never_gather_rows_in_one_partition(spark, small, capsys):
+    from pyspark.sql import functions as F
+
+    from skein.operators.ids import dense_ids
+
+    lines = spark.read.parquet(os.path.join(small, "timed_lines.parquet"))
+    p = plan(dense_ids(lines, [F.col("line"), F.col("file_path"), F.col("line_no")]), capsys)
+    nodes = p.split("\n\n(")
+    single = [n for n in nodes if "SinglePartition" in n.split("\n")[0] or ("Exchange" in n.split("\n")[0] and "SinglePartition" in n)]
+    assert all("line#" not in n for n in single)
