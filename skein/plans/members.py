@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skein.functions.text import field
 from skein.operators import aggregates
 from skein.operators.bloom import BloomFilter, bloom_build
-from skein.session import new_job_dir, table
+from skein.session import materialize, new_job_dir, table
 from skein.sources.lines import read_lines, write_text
 
 
@@ -25,8 +25,9 @@ def _members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_distinct_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct whole lines per group; written as ``group TAB count``."""
-    counts = aggregates.group_distinct_count(_members(spark, tables_dir), "group", "line")
-    write_text(counts, new_job_dir(spark, "group_distinct_count"), ["group", "count"])
+    job = new_job_dir(spark, "group_distinct_count")
+    counts = materialize(aggregates.group_distinct_count(_members(spark, tables_dir), "group", "line"), f"{job}/result")
+    write_text(counts, f"{job}/counts", ["group", "count"])
     return counts
 
 

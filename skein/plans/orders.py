@@ -15,7 +15,7 @@ from skein.operators import joins
 from skein.operators.bloom import bloom_build, might_contain
 from skein.operators.running import running_positions
 from skein.functions.text import field
-from skein.session import new_job_dir, table
+from skein.session import materialize, new_job_dir, table
 from skein.sources.delimited import write_delimited
 from skein.sources.sequence import read_sequence_file, write_sequence_file
 
@@ -33,8 +33,9 @@ def _products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order line with its product's name, price and amount; written as CSV."""
-    report = joins.order_amounts(_orders(spark, tables_dir), _products(spark, tables_dir))
-    write_delimited(report, new_job_dir(spark, "order_amounts"))
+    job = new_job_dir(spark, "order_amounts")
+    report = materialize(joins.order_amounts(_orders(spark, tables_dir), _products(spark, tables_dir)), f"{job}/result")
+    write_delimited(report, f"{job}/report")
     return report
 
 
@@ -48,10 +49,12 @@ WHERE o.product_id <> ''
 
 def order_amounts_reduce_side(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order amount report computed with a sort-merge (reduce-side) join."""
+    job = new_job_dir(spark, "order_amounts_reduce_side")
     report = joins.order_amounts(
         _orders(spark, tables_dir), _products(spark, tables_dir), join=joins.sort_merge_join
     )
-    write_delimited(report, new_job_dir(spark, "order_amounts_reduce_side"))
+    report = materialize(report, f"{job}/result")
+    write_delimited(report, f"{job}/report")
     return report
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skein.functions.text import first_token, utf16_length, utf8_length
 from skein.operators import aggregates, ids, organize
 from skein.operators.overlap import token_overlap_join
-from skein.session import new_job_dir, table
+from skein.session import materialize, new_job_dir, table
 from skein.sources.compact import compact
 from skein.sources.fanout import Route, fan_out
 from skein.sources.lines import LZOP_CODEC, read_lines, write_text
@@ -50,8 +50,9 @@ def token_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each space-separated token; written as ``word TAB count`` text."""
-    counts = aggregates.word_count(_lines(spark, tables_dir, "doc_lines"))
-    write_text(counts, new_job_dir(spark, "word_count"), ["word", "count"])
+    job = new_job_dir(spark, "word_count")
+    counts = materialize(aggregates.word_count(_lines(spark, tables_dir, "doc_lines")), f"{job}/result")
+    write_text(counts, f"{job}/counts", ["word", "count"])
     return counts
 
 
@@ -107,8 +108,9 @@ SELECT token, count(DISTINCT file_path) AS files, count(*) AS occurrences FROM u
 
 def distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vocabulary of whitespace-run tokens; written one token per line."""
-    vocab = aggregates.distinct_tokens(_lines(spark, tables_dir, "doc_lines"))
-    write_text(vocab, new_job_dir(spark, "distinct_tokens"), ["token"])
+    job = new_job_dir(spark, "distinct_tokens")
+    vocab = materialize(aggregates.distinct_tokens(_lines(spark, tables_dir, "doc_lines")), f"{job}/result")
+    write_text(vocab, f"{job}/tokens", ["token"])
     return vocab
 
 
@@ -197,10 +199,12 @@ FROM doc_lines GROUP BY file_path
 
 def line_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line with its byte offset in its file; written as ``offset TAB line``."""
+    job = new_job_dir(spark, "line_offsets")
     out = ids.line_offsets(_lines(spark, tables_dir, "timed_lines")).select(
         "file_path", "line_no", "offset", "line"
     )
-    write_text(out, new_job_dir(spark, "line_offsets"), ["offset", "line"])
+    out = materialize(out, f"{job}/result")
+    write_text(out, f"{job}/lines", ["offset", "line"])
     return out
 
 
@@ -218,9 +222,11 @@ LINE_OFFSETS_SQL = _offsets_sql("timed_lines")
 
 def unique_line_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unique IDs assigned inside each task, with each line's byte offset."""
+    job = new_job_dir(spark, "unique_line_ids")
     with_ids = ids.unique_ids(_lines(spark, tables_dir, "timed_lines"))
     out = ids.line_offsets(with_ids).select("id", "file_path", "line_no", "offset", "line")
-    write_text(out, new_job_dir(spark, "unique_line_ids"), ["id", F.concat_ws(",", F.col("offset").cast("string"), "line")])
+    out = materialize(out, f"{job}/result")
+    write_text(out, f"{job}/lines", ["id", F.concat_ws(",", F.col("offset").cast("string"), "line")])
     return out
 
 
@@ -240,10 +246,10 @@ def dense_line_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         lines,
         [F.col("key").asc_nulls_first(), F.col("line"), F.col("file_path"), F.col("line_no")],
     )
-    out = numbered.select("id", "bucket", "file_path", "line_no", "line")
-    path = new_job_dir(spark, "dense_line_ids")
+    job = new_job_dir(spark, "dense_line_ids")
+    out = materialize(numbered.select("id", "bucket", "file_path", "line_no", "line"), f"{job}/result")
     laid = out.repartitionById(len(TIME_BOUNDS) + 1, F.col("bucket")).sortWithinPartitions("id")
-    write_text(laid, path, ["id", "line"])
+    write_text(laid, f"{job}/ranges", ["id", "line"])
     return out
 
 
@@ -346,12 +352,14 @@ LEFT JOIN ({BIN_BY_TOOL_SQL}) t ON t.bin = b.bin GROUP BY b.bin
 
 def shuffle_rows(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """The tool lines in a seeded random order, ``position`` 0..n-1; written in that order."""
+    job = new_job_dir(spark, "shuffle_rows")
     out = organize.shuffle_rows(_lines(spark, tables_dir, "tool_lines"), seed, ["file_path", "line_no"]).select(
         "position", *LINE_COLUMNS
     )
+    out = materialize(out, f"{job}/result")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = out.repartitionByRange(n, "position").sortWithinPartitions("position")
-    write_text(laid, new_job_dir(spark, "shuffle_rows"), ["line"])
+    write_text(laid, f"{job}/shuffled", ["line"])
     return out
 
 

@@ -50,6 +50,16 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "skein-jobs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet under ``path`` and return it read back.
+
+    Jobs that both write a side output and return their result use this so
+    the plan runs once: later writes and the caller's actions read the copy.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     """Partition count for explicit repartitions: the shuffle partition setting."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

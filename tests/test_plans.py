@@ -76,7 +76,8 @@ def test_running_positions_broadcast_only_edge_carries(spark, small, capsys):
 
 
 def test_line_offsets_shuffle_rows_once(spark, small, capsys):
-    p = plan(text.line_offsets(spark, small), capsys)
+    lines = spark.read.parquet(os.path.join(small, "timed_lines.parquet"))
+    p = plan(ids.line_offsets(lines), capsys)
     assert "RangePartitioning" not in p
     nodes = p.split("\n\n(")
     moving_lines = [n for n in nodes if n.split("\n")[0].split(") ", 1)[-1].startswith("Exchange") and "line#" in n]
