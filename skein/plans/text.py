@@ -372,8 +372,9 @@ def fan_out_by_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``main`` and ``even`` are written as ``offset TAB line`` text, ``odd`` as
     a binary key/value file of offset and UTF-16 length.
     """
-    lines = ids.line_offsets(_lines(spark, tables_dir, "doc_lines"))
-    base = new_job_dir(spark, "fan_out_by_offset")
+    job = new_job_dir(spark, "fan_out_by_offset")
+    lines = materialize(ids.line_offsets(_lines(spark, tables_dir, "doc_lines")), f"{job}/offsets")
+    base = f"{job}/routes"
 
     def text_writer(df: DataFrame, path: str) -> None:
         write_text(df, path, ["offset", "line"])

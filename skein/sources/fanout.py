@@ -21,8 +21,10 @@ class Route:
 def fan_out(df: DataFrame, base: str, routes: Mapping[str, Route]) -> dict[str, DataFrame]:
     """Write each route under ``base/<name>`` and return the routed DataFrames.
 
-    The input is persisted so that it is computed once for all routes. Each
-    route is its own write, made by the route's writer.
+    The input is persisted while the routes are written so that it is
+    computed once for all of them; pass a materialized input when the returned
+    frames will be used afterwards. Each route is its own write, made by the
+    route's writer.
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = {}
