@@ -110,3 +110,29 @@ def read_daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
     versions = spark.read.schema("topic string, dt string, messages bigint, batch bigint").parquet(table_path)
     latest = versions.agg(F.max("batch")).first()[0]
     return versions.where(F.col("batch") == latest).drop("batch")
+
+
+def stream_kafka_to_day_tables(
+    spark: SparkSession,
+    brokers: str,
+    topics: Sequence[str],
+    output_path: str,
+    checkpoint_path: str,
+    codec: str = LZOP_CODEC,
+    available_now: bool = True,
+) -> list[StreamingQuery]:
+    """Load live Kafka topics into per-topic day tables, one checkpoint per table.
+
+    Each topic is its own subscription, so a table's progress is exactly its
+    topic's offsets. Kafka never repeats an offset, so no deduplication state
+    is kept. Needs the Spark Kafka connector on the classpath.
+    """
+    from skein.sources.log import kafka_log
+
+    queries = []
+    for topic in topics:
+        stream = kafka_log(spark, brokers, topic, starting="earliest", stream=True)
+        queries += stream_load_by_day(
+            stream, output_path, checkpoint_path, [topic], codec=codec, available_now=available_now, dedupe=False
+        )
+    return queries
