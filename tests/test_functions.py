@@ -3,7 +3,6 @@
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from skein.functions.messages import with_message_day
 from skein.functions.money import amount_value, format_amount

@@ -4,7 +4,6 @@ layouts and laws. Inputs are small rows built here, odd rows included.
 
 import glob
 import itertools
-import math
 import os
 import random
 import re
