@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skein.operators import joins
 from skein.operators.bloom import bloom_build, might_contain
-from skein.operators.running import running_positions
+from skein.operators.running import expand_copies, running_positions
 from skein.functions.text import field
 from skein.session import materialize, new_job_dir, table
 from skein.sources.delimited import write_delimited
@@ -62,27 +62,36 @@ def orders_grouped_by_product(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each product's catalogue rows (tag 1) then its orders (tag 2), numbered by ``seq``.
 
     Catalogue rows are ordered by name then price (NULLs first), orders by
-    ``order_id``. Numbering is skew-safe: a hot product is spread over several
-    tasks. The result is written range-partitioned and sorted, so each group is
-    contiguous and in ``seq`` order in the output files.
+    ``order_id``. Identical rows (repeated exports) are first collapsed with
+    their multiplicity, numbered with a running sum of multiplicities, and
+    expanded again, so neither a hot product nor a hugely repeated row is
+    handled by one task. The result is written range-partitioned and sorted,
+    so each group is contiguous and in ``seq`` order in the output files.
     """
     products = _products(spark, tables_dir).where("product_id IS NOT NULL AND product_id <> ''")
     orders = _orders(spark, tables_dir).where("product_id IS NOT NULL AND product_id <> ''")
     union = products.withColumn("tag", F.lit(1)).unionByName(
         orders.withColumn("tag", F.lit(2)), allowMissingColumns=True
     )
+    cols = ["product_id", "tag", "product_name", "unit_price", "order_id", "user_id", "count"]
+    collapsed = union.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     numbered = running_positions(
-        union,
+        collapsed,
         ["product_id"],
         [
             F.col("tag").asc(),
             F.col("product_name").asc_nulls_first(),
             F.col("unit_price").asc_nulls_first(),
             F.col("order_id").asc_nulls_first(),
+            F.col("user_id").asc_nulls_first(),
+            F.col("count").asc_nulls_first(),
         ],
-        pos_col="seq",
-    )
-    out = numbered.select(
+        value_col="_copies",
+        pos_col="_pos",
+        before_col="_before",
+    ).withColumn("_start", F.col("_before") + 1)
+    expanded = expand_copies(numbered.drop("_pos", "_before"), "_copies", "_start", "seq")
+    out = expanded.select(
         "product_id",
         F.col("seq").cast("bigint").alias("seq"),
         F.col("tag").cast("int").alias("tag"),

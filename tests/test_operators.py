@@ -325,3 +325,12 @@ def test_positional_operators_on_empty_input(spark):
     assert offset_gaps(log).count() == 0
     counts = ids.range_offsets(spark.createDataFrame([], "bucket int"), "bucket", 3).collect()
     assert sorted(tuple(r) for r in counts) == [(0, 0, 1), (1, 0, 1), (2, 0, 1)]
+
+
+def test_expand_copies_numbers_every_copy(spark):
+    from skein.operators.running import expand_copies
+
+    df = spark.createDataFrame([("a", 3, 1), ("b", 1, 4), ("c", 10, 5), ("d", 0, 15)], "k string, n bigint, s bigint")
+    got = sorted((r.k, r.i) for r in expand_copies(df, "n", "s", "i", chunk=4, num_partitions=3).collect())
+    want = sorted([("a", i) for i in (1, 2, 3)] + [("b", 4)] + [("c", i) for i in range(5, 15)])
+    assert got == want

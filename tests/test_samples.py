@@ -105,3 +105,24 @@ def test_csv_round_trip_quotes_amounts(spark, work):
     write_delimited(report, out)
     body = "".join(open(p).read() for p in glob.glob(out + "/part-*"))
     assert 'order_id,amount\n1,"1,234.50"\n' in body
+
+
+def test_grouped_orders_number_repeated_rows(spark, work):
+    folder = os.path.join(work, "grouped")
+    # Made-up export: an exact catalogue copy and an order sent three times.
+    _write(
+        spark, folder, "products",
+        [("1", "Pencil", Decimal("10.00")), ("1", "Pencil", Decimal("10.00")), ("1", "Pen", None), ("2", None, Decimal("1.00"))],
+        "product_id string, product_name string, unit_price decimal(12,2)",
+    )
+    _write(
+        spark, folder, "order_rows",
+        [(7, 1, "1", 2)] * 3 + [(3, 2, "1", 1), (4, 2, "9", 1), (5, 2, None, 1), (6, 2, "", 1)],
+        "order_id bigint, user_id bigint, product_id string, count bigint",
+    )
+    got = sorted((r.product_id, r.seq, r.tag, r.product_name, r.order_id) for r in orders.orders_grouped_by_product(spark, folder).collect())
+    assert got == [
+        ("1", 1, 1, "Pen", None), ("1", 2, 1, "Pencil", None), ("1", 3, 1, "Pencil", None),
+        ("1", 4, 2, None, 3), ("1", 5, 2, None, 7), ("1", 6, 2, None, 7), ("1", 7, 2, None, 7),
+        ("2", 1, 1, None, None), ("9", 1, 2, None, 4),
+    ]
