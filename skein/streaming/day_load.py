@@ -49,6 +49,7 @@ def stream_load_by_day(
     codec: str = LZOP_CODEC,
     available_now: bool = True,
     dedupe: bool = True,
+    files_per_day: int = 4,
 ) -> list[StreamingQuery]:
     """Start one query per topic appending values to ``<output>/<topic>/dt=yyyyMMdd/``.
 
@@ -57,10 +58,15 @@ def stream_load_by_day(
     ``dedupe`` removes redelivered copies of a message with keyed state that
     keeps every message identity; a Kafka source never repeats an offset, so
     pass ``dedupe=False`` there and the load needs no state at all.
+    Each micro-batch is laid out by day, spread over ``files_per_day`` tasks
+    by a hash of the message identity, so a batch writes at most that many
+    files per day folder and a dominant day is still written in parallel.
     """
     queries = []
     for topic in topics:
-        rows = _well_formed(stream.where(F.col("topic") == topic), dedupe).select("value", "dt")
+        rows = _well_formed(stream.where(F.col("topic") == topic), dedupe)
+        spread = F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_day))
+        rows = rows.repartition(F.col("dt"), spread).select("value", "dt")
         writer = (
             rows.writeStream.format("text")
             .option("compression", codec)
