@@ -22,19 +22,26 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and job outputs."""
+    """The cluster-wide folder for checkpoints and job outputs.
+
+    Uses ``spark.checkpoint.dir``, else the folder already registered with
+    ``SparkContext.setCheckpointDir``. A local session with neither gets a
+    private folder registered as its checkpoint folder; on a cluster that is
+    an error, since a machine-local folder is invisible to other executors.
+    """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
         )
-    path = tempfile.mkdtemp(prefix="skein-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="skein-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
