@@ -446,3 +446,34 @@ SELECT a.file_path AS left_path, a.line_no AS left_line_no, b.file_path AS right
 FROM t a JOIN t b ON a.line <> b.line
 WHERE len(list_intersect(a.toks, b.toks)) >= 3
 """
+
+
+def _split_sql(mode: str) -> str:
+    ws = "[ \\t\\n\\x0B\\f\\r]"
+    delim, trail = {"space": (" ", " +$"), "ws": (ws, ws + "+$"), "ws_plus": (ws + "+", ws + "+$")}[mode]
+    return (
+        f"CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, '{trail}', '') = '' THEN []::VARCHAR[] "
+        f"ELSE regexp_split_to_array(regexp_replace(line, '{trail}', ''), '{delim}') END"
+    )
+
+
+TOKEN_ROWS_SQL = (
+    "WITH m AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{mode}' AS mode, file_path, line_no, {_split_sql(mode)} AS toks FROM doc_lines"
+        for mode in SPLIT_MODES
+    )
+    + ")\nSELECT mode, file_path, line_no, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS position,"
+    " unnest(toks) AS token FROM m"
+)
+
+FAN_OUT_BY_OFFSET_SQL = f"""
+WITH o AS ({_offsets_sql('doc_lines')})
+SELECT 'main' AS route, file_path, line_no, "offset", line, NULL::INTEGER AS length FROM o
+UNION ALL
+SELECT 'even', file_path, line_no, "offset", line, NULL::INTEGER FROM o WHERE "offset" % 2 = 0
+UNION ALL
+SELECT 'odd', file_path, line_no, "offset", NULL,
+       CAST(length(line) + length(regexp_replace(line, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')) AS INTEGER)
+FROM o WHERE "offset" % 2 = 1
+"""

@@ -61,6 +61,8 @@ CASES = [
     ("bin_by_tool", text.bin_by_tool, text.BIN_BY_TOOL_SQL),
     ("tool_bin_counts", text.tool_bin_counts, text.TOOL_BIN_COUNTS_SQL),
     ("compress_compact", text.compress_compact, text.COMPRESS_COMPACT_SQL),
+    ("token_rows", text.token_rows, text.TOKEN_ROWS_SQL),
+    ("fan_out_by_offset", text.fan_out_by_offset, text.FAN_OUT_BY_OFFSET_SQL),
     ("key_partition_conflicts", messages.key_partition_conflicts, messages.KEY_PARTITION_CONFLICTS_SQL),
     ("daily_topic_bytes", messages.daily_topic_bytes, messages.DAILY_TOPIC_BYTES_SQL),
 ]
