@@ -95,3 +95,33 @@ def utf8_length(col) -> Column:
 def utf16_length(col) -> Column:
     """Length in UTF-16 code units (a character outside the BMP counts 2)."""
     return (F.octet_length(F.encode(_col(col), "UTF-16BE")) / 2).cast("int")
+
+
+def extract_field(df, col: str, separator: str | None, index: int, out: str = "field"):
+    """Add field ``index`` of ``col`` as ``out``: split on ``separator``, or on
+    runs of ASCII whitespace when ``separator`` is None (first field of a
+    whitespace-only line is NULL)."""
+    if separator is None:
+        if index == 0:
+            return df.withColumn(out, first_token(col))
+        return df.withColumn(out, F.get(split_tokens(col, "ws_plus"), index))
+    return df.withColumn(out, field(col, separator, index))
+
+
+def filter_integers(df, col: str, out: str = "number", on_error: str = "drop"):
+    """Rows whose ``col`` is a strict 64-bit integer, parsed into ``out``.
+
+    ``on_error="drop"`` leaves other rows out; ``"fail"`` makes the job fail
+    on the first such row, for inputs that must be clean.
+    """
+    parsed = df.withColumn(out, parse_integer(col))
+    if on_error == "drop":
+        return parsed.where(F.col(out).isNotNull())
+    if on_error == "fail":
+        return parsed.withColumn(
+            out,
+            F.when(F.col(out).isNotNull(), F.col(out)).otherwise(
+                F.raise_error(F.concat(F.lit("not an integer: "), F.coalesce(F.col(col), F.lit("NULL"))))
+            ).cast("bigint"),
+        )
+    raise ValueError("on_error must be 'drop' or 'fail'")

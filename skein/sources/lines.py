@@ -37,20 +37,31 @@ def read_lines(
     return df
 
 
-def read_lines_with_offset(spark: SparkSession, paths: str) -> DataFrame:
+def read_lines_with_offset(spark: SparkSession, paths: str, with_path: bool = False) -> DataFrame:
     """``offset, line``: each line with the byte offset where it starts in its file.
 
     Uses Hadoop's line reader, which reports exact offsets for ``\\n``,
-    ``\\r\\n`` and ``\\r`` endings; lines are decoded as UTF-8.
+    ``\\r\\n`` and ``\\r`` endings; lines are decoded as UTF-8. The reader
+    does not say which file a line came from, so ``with_path`` lists the files
+    (file metadata only) and reads each one on its own, adding ``path``.
     """
     sc = spark.sparkContext
-    rdd = sc.newAPIHadoopFile(
-        paths,
-        "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
-        "org.apache.hadoop.io.LongWritable",
-        "org.apache.hadoop.io.Text",
-    )
-    return spark.createDataFrame(rdd, "offset bigint, line string")
+
+    def read(p: str):
+        return sc.newAPIHadoopFile(
+            p,
+            "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
+            "org.apache.hadoop.io.LongWritable",
+            "org.apache.hadoop.io.Text",
+        )
+
+    if not with_path:
+        return spark.createDataFrame(read(paths), "offset bigint, line string")
+    files = [r.path for r in spark.read.format("binaryFile").load(paths).select("path").collect()]
+    rdds = [read(f).map(lambda kv, f=f: (f, kv[0], kv[1])) for f in files]
+    if not rdds:
+        return spark.createDataFrame([], "path string, offset bigint, line string")
+    return spark.createDataFrame(sc.union(rdds), "path string, offset bigint, line string")
 
 
 def write_text(

@@ -334,3 +334,25 @@ def test_expand_copies_numbers_every_copy(spark):
     got = sorted((r.k, r.i) for r in expand_copies(df, "n", "s", "i", chunk=4, num_partitions=3).collect())
     want = sorted([("a", i) for i in (1, 2, 3)] + [("b", 4)] + [("c", i) for i in range(5, 15)])
     assert got == want
+
+
+def test_offsets_with_path(spark, work):
+    for name, body in (("a.txt", "x\ny\n"), ("b.txt", "é\r\nz")):
+        with open(os.path.join(work, name), "wb") as f:
+            f.write(body.encode())
+    got = sorted((os.path.basename(r.path), r.offset, r.line) for r in read_lines_with_offset(spark, work, with_path=True).collect())
+    assert got == [("a.txt", 0, "x"), ("a.txt", 2, "y"), ("b.txt", 0, "é"), ("b.txt", 4, "z")]
+
+
+def test_extract_field_and_filter_integers(spark):
+    from pyspark.errors import PySparkException
+
+    from skein.functions.text import extract_field, filter_integers
+
+    df = spark.createDataFrame([("12 a",), ("u1#news",), ("  ",), ("x",)], "line string")
+    assert [r.field for r in extract_field(df, "line", None, 0).collect()] == ["12", "u1#news", None, "x"]
+    assert [r.field for r in extract_field(df, "line", "#", 1).collect()] == [None, "news", None, None]
+    nums = spark.createDataFrame([("7",), ("+5",), ("5.0",)], "line string")
+    assert [r.number for r in filter_integers(nums, "line").collect()] == [7, 5]
+    with pytest.raises(PySparkException):
+        filter_integers(nums, "line", on_error="fail").collect()
