@@ -55,7 +55,12 @@ def range_offsets(df: DataFrame, bucket: str, num_buckets: int, start: int = 1)
 
 
 def line_offsets(
-    df: DataFrame, file_col: str = "file_path", order_col: str = "line_no", line_col: str = "line", col: str = "offset"
+    df: DataFrame,
+    file_col: str = "file_path",
+    order_col: str = "line_no",
+    line_col: str = "line",
+    col: str = "offset",
+    block_size: int = 1 << 20,
 ) -> DataFrame:
     """Add the UTF-8 byte offset of each line in its file.
 
@@ -68,6 +73,7 @@ def line_offsets(
         [file_col],
         order_col,
         value_col=utf8_length(line_col) + 1,
+        block_size=block_size,
         pos_col="_off_pos",
         before_col=col,
     )

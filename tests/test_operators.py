@@ -356,3 +356,30 @@ def test_extract_field_and_filter_integers(spark):
     assert [r.number for r in filter_integers(nums, "line").collect()] == [7, 5]
     with pytest.raises(PySparkException):
         filter_integers(nums, "line", on_error="fail").collect()
+
+
+def test_one_huge_file_is_spread_over_tasks(spark):
+    # A single file holding every row: offsets must still be computed by many tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(1, 40001).select(F.lit("big.txt").alias("file_path"), F.col("id").alias("line_no"),
+                                          F.lit("ab").alias("line"))
+        out = ids.line_offsets(df, block_size=1000).withColumn("task", F.spark_partition_id())
+        per_task = [r["count"] for r in out.groupBy("task").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(per_task) >= 4 and max(per_task) < 40000 / 2
+    assert out.where(F.col("offset") != (F.col("line_no") - 1) * 3).count() == 0
+
+
+def test_one_hot_group_is_numbered_by_many_tasks(spark):
+    # Small inputs are merged into one task by adaptive coalescing; turn it off to see the layout.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(20000).select(F.lit("hot").alias("g"), F.col("id").alias("o"))
+        out = running_positions(df, ["g"], ["o"], num_partitions=8).withColumn("task", F.spark_partition_id())
+        per_task = [r["count"] for r in out.groupBy("task").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(per_task) >= 4 and max(per_task) < 20000 / 2
+    assert out.where(F.col("pos") != F.col("o") + 1).count() == 0
