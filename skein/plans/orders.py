@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skein.operators import joins
 from skein.operators.bloom import bloom_build, might_contain
-from skein.operators.running import expand_copies, running_positions
+from skein.operators.running import expand_copies, running_by_block, running_positions
 from skein.functions.text import field
 from skein.session import materialize, new_job_dir, table
 from skein.sources.delimited import write_delimited
@@ -65,33 +65,41 @@ def orders_grouped_by_product(spark: SparkSession, tables_dir: str) -> DataFrame
     ``order_id``. Identical rows (repeated exports) are first collapsed with
     their multiplicity, numbered with a running sum of multiplicities, and
     expanded again, so neither a hot product nor a hugely repeated row is
-    handled by one task. The result is written range-partitioned and sorted,
+    handled by one task. Orders are numbered block-wise on ``order_id`` and
+    start after their product's catalogue rows; the much smaller catalogue is
+    numbered on its own. The result is written range-partitioned and sorted,
     so each group is contiguous and in ``seq`` order in the output files.
     """
-    products = _products(spark, tables_dir).where("product_id IS NOT NULL AND product_id <> ''")
-    orders = _orders(spark, tables_dir).where("product_id IS NOT NULL AND product_id <> ''")
-    union = products.withColumn("tag", F.lit(1)).unionByName(
-        orders.withColumn("tag", F.lit(2)), allowMissingColumns=True
-    )
-    cols = ["product_id", "tag", "product_name", "unit_price", "order_id", "user_id", "count"]
-    collapsed = union.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    numbered = running_positions(
-        collapsed,
+    present = "product_id IS NOT NULL AND product_id <> ''"
+    products = _products(spark, tables_dir).where(present)
+    orders = _orders(spark, tables_dir).where(present)
+
+    catalogue = products.groupBy("product_id", "product_name", "unit_price").agg(F.count(F.lit(1)).alias("_copies"))
+    numbered_catalogue = running_positions(
+        catalogue,
         ["product_id"],
-        [
-            F.col("tag").asc(),
-            F.col("product_name").asc_nulls_first(),
-            F.col("unit_price").asc_nulls_first(),
-            F.col("order_id").asc_nulls_first(),
-            F.col("user_id").asc_nulls_first(),
-            F.col("count").asc_nulls_first(),
-        ],
+        [F.col("product_name").asc_nulls_first(), F.col("unit_price").asc_nulls_first()],
         value_col="_copies",
         pos_col="_pos",
         before_col="_before",
     ).withColumn("_start", F.col("_before") + 1)
-    expanded = expand_copies(numbered.drop("_pos", "_before"), "_copies", "_start", "seq")
-    out = expanded.select(
+    catalogue_rows = expand_copies(numbered_catalogue.drop("_pos", "_before"), "_copies", "_start", "seq").withColumn(
+        "tag", F.lit(1)
+    )
+
+    per_product = catalogue.groupBy("product_id").agg(F.sum("_copies").alias("_catalogue_rows"))
+    collapsed = orders.groupBy("product_id", "order_id", "user_id", "count").agg(F.count(F.lit(1)).alias("_copies"))
+    numbered_orders = running_by_block(
+        collapsed, ["product_id"], "order_id", value_col="_copies", pos_col="_pos", before_col="_before"
+    )
+    numbered_orders = numbered_orders.join(per_product, "product_id", "left").withColumn(
+        "_start", F.coalesce(F.col("_catalogue_rows"), F.lit(0)) + F.col("_before") + 1
+    )
+    order_rows = expand_copies(
+        numbered_orders.drop("_pos", "_before", "_catalogue_rows"), "_copies", "_start", "seq"
+    ).withColumn("tag", F.lit(2))
+
+    out = catalogue_rows.unionByName(order_rows, allowMissingColumns=True).select(
         "product_id",
         F.col("seq").cast("bigint").alias("seq"),
         F.col("tag").cast("int").alias("tag"),
