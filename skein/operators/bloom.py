@@ -33,6 +33,8 @@ def bloom_size(expected: int, fpp: float) -> tuple[int, int]:
     ``m = floor(-n ln p / (ln 2)^2)`` and ``k = round(m ln 2 / n)``, computed in
     double precision, both at least 1.
     """
+    if not 0.0 < fpp < 1.0:
+        raise ValueError(f"false-positive rate must be between 0 and 1, got {fpp}")
     n = max(int(expected), 1)
     m = max(1, int(math.floor(-n * math.log(fpp) / (math.log(2) ** 2))))
     k = max(1, int(math.floor(m * math.log(2) / n + 0.5)))

@@ -141,6 +141,12 @@ def test_bloom_sizes(n, p, m, k):
         assert got == (m, k)
 
 
+def test_bloom_size_rejects_bad_rates():
+    for bad in (0.0, 1.0, -0.1, 2.0):
+        with pytest.raises(ValueError):
+            bloom.bloom_size(10, bad)
+
+
 @pytest.mark.parametrize("broadcast_max_bits", [bloom.BROADCAST_MAX_BITS, 1])
 def test_bloom_no_false_negatives_and_low_false_positives(spark, broadcast_max_bits):
     members = spark.createDataFrame([(f"dev-{i:09d}",) for i in range(0, 4000, 2)] + [("",), ("x ",)], "k string")
