@@ -125,6 +125,26 @@ def test_token_overlap_equals_brute_force(spark):
     assert got == want
 
 
+def test_two_sided_token_overlap_equals_brute_force(spark):
+    rng = random.Random(5)
+    words = ["a", "b", "c", "d", "e", "", "z"]
+
+    def make(n):
+        return [" ".join(rng.choice(words) for _ in range(rng.randint(0, 6))) for _ in range(n)]
+
+    left_lines, right_lines = make(60) + ["a b c d"], make(50) + ["a b c d", "a b c e"]
+    left = spark.createDataFrame([("l", i, x) for i, x in enumerate(left_lines)], "file_path string, line_no long, line string")
+    right = spark.createDataFrame([("r", i, x) for i, x in enumerate(right_lines)], "file_path string, line_no long, line string")
+    got = {(r.left_line_no, r.right_line_no): tuple(r.shared_tokens) for r in token_overlap_join(left, right=right).collect()}
+    want = {}
+    for i, x in enumerate(left_lines):
+        for j, y in enumerate(right_lines):
+            shared = sorted(set(_java_ws_split(x)) & set(_java_ws_split(y)))
+            if x != y and len(shared) >= 3:
+                want[(i, j)] = tuple(shared)
+    assert got == want
+
+
 def test_token_overlap_fixture_pairs(spark):
     lines = ["a b c d", "a b c d", "a b c e", "a b x y"]
     df = spark.createDataFrame([("p", i, s) for i, s in enumerate(lines)], "file_path string, line_no long, line string")
