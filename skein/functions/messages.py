@@ -65,9 +65,17 @@ def utc_date_of_seconds(seconds) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def day_of_seconds(seconds) -> Column:
-    """UTC calendar day of epoch seconds as ``yyyyMMdd`` text."""
-    return F.date_format(utc_date_of_seconds(seconds), "yyyyMMdd")
+def day_of_seconds(seconds, tz: str = "UTC") -> Column:
+    """Calendar day of epoch seconds in time zone ``tz`` as ``yyyyMMdd`` text.
+
+    UTC uses integer arithmetic; other zones convert a zone-free UTC wall
+    clock with ``convert_timezone``, so the session time zone never matters.
+    """
+    if tz.upper() in ("UTC", "Z", "ETC/UTC", "GMT"):
+        return F.date_format(utc_date_of_seconds(seconds), "yyyyMMdd")
+    wall_utc = F.timestamp_add("SECOND", _col(seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), wall_utc)
+    return F.date_format(F.to_date(local), "yyyyMMdd")
 
 
 def message_status(value, doc: Column | None = None) -> tuple[Column, Column]:
@@ -98,7 +106,7 @@ def _status(v: Column, doc: Column, is_num: Column, raw: Column) -> Column:
     )
 
 
-def with_message_day(df, value: str = "value", keep_doc: bool = False):
+def with_message_day(df, value: str = "value", keep_doc: bool = False, field: str = "timestamp", tz: str = "UTC"):
     """Add ``status``, ``seconds`` and ``dt`` (NULL unless well formed) to ``df``.
 
     Each step is its own column, so the JSON document is parsed once and its
@@ -106,17 +114,20 @@ def with_message_day(df, value: str = "value", keep_doc: bool = False):
     one-row generator: later filters on them cannot be pushed below it, which
     would otherwise substitute the whole parse into every pushed predicate.
     With ``keep_doc`` the parsed document stays available as ``doc``.
+    ``field`` names the top-level epoch-seconds field and ``tz`` the zone of
+    the calendar day.
     """
     base = df.columns
     v = F.col(value)
     out = df.withColumn("_doc", parse_json(value))
-    out = out.withColumn("_ts_num", _is_number(F.try_variant_get(F.col("_doc"), "$.timestamp", "variant")))
-    out = out.withColumn("_ts_raw", F.when(F.col("_ts_num"), F.try_variant_get(F.col("_doc"), "$.timestamp", "bigint")))
+    path = f"$.{field}"
+    out = out.withColumn("_ts_num", _is_number(F.try_variant_get(F.col("_doc"), path, "variant")))
+    out = out.withColumn("_ts_raw", F.when(F.col("_ts_num"), F.try_variant_get(F.col("_doc"), path, "bigint")))
     out = out.withColumn("_status", _status(v, F.col("_doc"), F.col("_ts_num"), F.col("_ts_raw")))
     out = out.withColumn(
         "_seconds", F.when(F.col("_status") == STATUS_OK, F.coalesce(F.col("_ts_raw"), F.lit(0).cast("bigint")))
     )
-    out = out.withColumn("_dt", F.when(F.col("_status") == STATUS_OK, day_of_seconds("_seconds")))
+    out = out.withColumn("_dt", F.when(F.col("_status") == STATUS_OK, day_of_seconds("_seconds", tz)))
     fields = [F.col("_status").alias("status"), F.col("_seconds").alias("seconds"), F.col("_dt").alias("dt")]
     if keep_doc:
         fields.append(F.col("_doc").alias("doc"))

@@ -98,3 +98,11 @@ def test_amounts_exact_and_formatted(spark):
     rows = df.select(amount_value("p", "c").alias("v")).select("v", format_amount("v").alias("s")).collect()
     assert [r["s"] for r in rows] == ["1,234.50", "-10.00", "46,116,860,184,273,879.04", None, None]
     assert rows[2]["v"] == Decimal("46116860184273879.04")
+
+
+def test_message_day_in_other_zone_and_field(spark):
+    # Made-up bodies: 2024-01-01T02:00:00Z is still 2023-12-31 in Los Angeles.
+    df = spark.createDataFrame([('{"t":1704074400}',), ('{"timestamp":1704074400}',)], "value string")
+    rows = with_message_day(df, field="t", tz="America/Los_Angeles").collect()
+    assert [(r.status, r.seconds, r.dt) for r in rows] == [("ok", 1704074400, "20231231"), ("ok", 0, "19691231")]
+    assert with_message_day(df, field="t").first().dt == "20240101"
