@@ -409,3 +409,52 @@ def test_one_hot_group_is_numbered_by_many_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(per_task) >= 4 and max(per_task) < 20000 / 2
     assert out.where(F.col("pos") != F.col("o") + 1).count() == 0
+
+
+def test_secondary_sort_colocates_and_orders(spark):
+    from skein.operators.joins import secondary_sort
+
+    rows = [(f"k{i % 5}", (i * 37) % 101) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    parts = secondary_sort(df, ["k"], ["v"], num_partitions=3).rdd.glom().collect()
+    seen = {}
+    for idx, part in enumerate(parts):
+        keys = [r.k for r in part]
+        assert keys == sorted(keys)
+        for k in set(keys):
+            assert seen.setdefault(k, idx) == idx
+            vals = [r.v for r in part if r.k == k]
+            assert vals == sorted(vals)
+
+
+def test_kafka_offset_maps():
+    from skein.sources.log import offsets_json
+
+    rows = [
+        {"topic": "t", "partition": 0, "from_offset": 5, "until_offset": 9},
+        {"topic": "t", "partition": 1, "from_offset": 0, "until_offset": 0},
+        {"topic": "u", "partition": 0, "from_offset": 2, "until_offset": 3},
+    ]
+    import json
+
+    assert json.loads(offsets_json(rows, "from_offset")) == {"t": {"0": 5, "1": 0}, "u": {"0": 2}}
+    assert json.loads(offsets_json(rows, "until_offset")) == {"t": {"0": 9, "1": 0}, "u": {"0": 3}}
+
+
+def test_word_count_job_over_gzip_folder(spark, work):
+    import gzip
+
+    from skein.plans.text import word_count_job
+
+    os.makedirs(work + "/in")
+    with open(work + "/in/a.txt", "w") as f:
+        f.write("a b  a\n\nB a\t\n")
+    with gzip.open(work + "/in/b.txt.gz", "wt") as f:
+        f.write("a \n")
+    got = {r.word: r["count"] for r in word_count_job(spark, work + "/in", work + "/out").collect()}
+    assert got == {"a": 3, "b": 1, "": 2, "B": 1, "a\t": 1}
+    with pytest.raises(Exception):
+        word_count_job(spark, work + "/in", work + "/out")
+    word_count_job(spark, work + "/in", work + "/out", replace=True)
+    lines = sorted(r.line for r in read_lines(spark, work + "/out").collect())
+    assert "a\t3" in lines
