@@ -13,9 +13,12 @@ from skein.plans import members, messages, numbers, orders, text
 from tests.oracle import bags, duck
 
 
-@pytest.fixture(scope="module")
-def sf(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")
