@@ -76,15 +76,17 @@ SELECT topic, partition, from_offset, greatest(from_offset, coalesce(log_end, fr
 """
 
 
-def _load_all_topics(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
-    """Load each topic of the log into its own day table, topics running concurrently.
+def _load_all_topics(spark: SparkSession, tables_dir: str, work: str) -> tuple[DataFrame, list[str]]:
+    """Load each topic into its own day table, topics running concurrently.
 
-    Read ranges for all topics are planned with one pass over the log.
+    Read ranges for all topics are planned with one pass over the log; a
+    topic with nothing new (or known only to the ledger) loads nothing.
+    Returns the loaded rows and the topics considered.
     """
     log = _log(spark, tables_dir)
     ledger = _ledger(spark, tables_dir)
     ranges = mlog.plan_ranges(log, ledger)
-    topics = sorted({r["topic"] for r in ranges.collect()} & set(_loaded_topics(spark, tables_dir)))
+    topics = sorted({r["topic"] for r in ranges.collect()})
 
     def load(topic: str) -> DataFrame:
         settings = {
@@ -98,17 +100,15 @@ def _load_all_topics(spark: SparkSession, tables_dir: str, work: str) -> DataFra
 
     with ThreadPoolExecutor(max_workers=max(1, len(topics))) as pool:
         loaded = list(pool.map(load, topics))
-    if not loaded:
-        return spark.createDataFrame([], "topic string, partition int, offset bigint, dt string, value string")
-    out = loaded[0]
-    for df in loaded[1:]:
+    out = spark.createDataFrame([], "topic string, partition int, offset bigint, dt string, value string")
+    for df in loaded:
         out = out.unionByName(df)
-    return out
+    return out, topics
 
 
 def message_day_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every topic's new messages into its own day table and save its new offsets."""
-    return _load_all_topics(spark, tables_dir, new_job_dir(spark, "message_day_load"))
+    return _load_all_topics(spark, tables_dir, new_job_dir(spark, "message_day_load"))[0]
 
 
 def _read_tables(spark: SparkSession, tables_root: str, topics, from_dt=None, until_dt=None) -> DataFrame:
@@ -123,17 +123,13 @@ def _read_tables(spark: SparkSession, tables_root: str, topics, from_dt=None, un
     return out
 
 
-def _loaded_topics(spark: SparkSession, tables_dir: str) -> list[str]:
-    return sorted(r["topic"] for r in _log(spark, tables_dir).select("topic").distinct().collect())
-
-
 def day_range_read(
     spark: SparkSession, tables_dir: str, from_dt: str = "20261201", until_dt: str = "20261208"
 ) -> DataFrame:
     """Messages of days ``from_dt <= dt < until_dt`` read back from the loaded day tables."""
     work = new_job_dir(spark, "day_range_read")
-    _load_all_topics(spark, tables_dir, work)
-    return _read_tables(spark, f"{work}/tables", _loaded_topics(spark, tables_dir), from_dt, until_dt)
+    _, topics = _load_all_topics(spark, tables_dir, work)
+    return _read_tables(spark, f"{work}/tables", topics, from_dt, until_dt)
 
 
 def compact_day_table(spark: SparkSession, tables_dir: str, num_files: int = 5) -> DataFrame:
@@ -143,8 +139,7 @@ def compact_day_table(spark: SparkSession, tables_dir: str, num_files: int = 5)
     root never see a half-written folder. Topics are compacted concurrently.
     """
     work = new_job_dir(spark, "compact_day_table")
-    _load_all_topics(spark, tables_dir, work)
-    topics = _loaded_topics(spark, tables_dir)
+    _, topics = _load_all_topics(spark, tables_dir, work)
 
     def compact_topic(t: str) -> None:
         try:
