@@ -11,6 +11,12 @@ the next partition. That table has a size bound fixed by the partition count
 and is broadcast. The locally numbered rows are checkpointed once, so the
 carries and the rows always describe the same partitioning, also when tasks
 are retried on other executors.
+
+``running_by_block`` does the same for a numeric order column without
+sampling or checkpointing: groups are cut into fixed blocks of order values.
+``expand_copies`` turns a row that stands for many identical copies back into
+numbered rows, spreading very large counts over tasks, because identical
+rows share every key and could otherwise never be split.
 """
 
 from __future__ import annotations
