@@ -10,6 +10,7 @@ files only through the RDD API, so rows cross into Python at this edge.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,15 +21,20 @@ NULL_PATTERNS = {"kv": (True, True), "k_": (True, False), "_v": (False, True), "
 def write_sequence_file(df: DataFrame, path: str, key: str, value: str) -> None:
     """Write ``(key, value)`` pairs of ``df`` as SequenceFiles under ``path``."""
     pairs = df.select(F.col(key).cast("string").alias("k"), F.col(value).cast("string").alias("v"))
-    for name, (has_key, has_value) in NULL_PATTERNS.items():
-        part = pairs.where(
-            (F.col("k").isNotNull() if has_key else F.col("k").isNull())
-            & (F.col("v").isNotNull() if has_value else F.col("v").isNull())
-        )
-        rdd = part.rdd.map(lambda r: (r[0], r[1]))
-        if rdd.isEmpty():
-            continue
-        rdd.saveAsSequenceFile(f"{path}/{name}")
+    # The input is computed once and kept while the per-pattern files are written.
+    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, (has_key, has_value) in NULL_PATTERNS.items():
+            part = pairs.where(
+                (F.col("k").isNotNull() if has_key else F.col("k").isNull())
+                & (F.col("v").isNotNull() if has_value else F.col("v").isNull())
+            )
+            rdd = part.rdd.map(lambda r: (r[0], r[1]))
+            if rdd.isEmpty():
+                continue
+            rdd.saveAsSequenceFile(f"{path}/{name}")
+    finally:
+        pairs.unpersist()
 
 
 def read_sequence_file(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
