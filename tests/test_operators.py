@@ -458,3 +458,14 @@ def test_word_count_job_over_gzip_folder(spark, work):
     word_count_job(spark, work + "/in", work + "/out", replace=True)
     lines = sorted(r.line for r in read_lines(spark, work + "/out").collect())
     assert "a\t3" in lines
+
+
+@pytest.mark.parametrize("codec,ext", [("bzip2", ".bz2"), ("io.airlift.compress.lzo.LzopCodec", ".lzo"), ("gzip", ".gz")])
+def test_read_lines_decompresses(spark, work, codec, ext):
+    # Lines made up for the test, with odd whitespace kept byte for byte.
+    rows = [("a b",), ("",), ("  x\t",), ("é😀",)]
+    write_text(spark.createDataFrame(rows, "line string"), work + "/c", ["line"], compression=codec)
+    assert all(f.endswith(ext) for f in glob.glob(work + "/c/part-*"))
+    back = read_lines(spark, work + "/c", with_path=True, line_sep="\n")
+    assert sorted(r.line for r in back.collect()) == sorted(r[0] for r in rows)
+    assert all(r.file_path.endswith(ext) for r in back.collect())
