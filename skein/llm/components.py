@@ -1,0 +1,52 @@
+"""Connected components of a graph held as a table of links.
+
+Links are rewritten in turns until every node points at the smallest node of
+its component: larger neighbours of a node move to its smallest neighbour, then
+its smaller ones do. Each turn is a few joins, the number of turns grows with
+the logarithm of the longest chain, and no node's neighbours are ever gathered.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skein.llm.common import stored
+
+
+def _to_smallest(links: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` with the smallest neighbour ``m`` of ``a``, at most ``a`` itself."""
+    least = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return links.join(least, "a")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for each node of ``links(a, b)``; a component's name is its smallest node.
+
+    Direction, repeats and self-links don't matter. Nodes without a link to
+    another node don't appear.
+    """
+    now = stored(
+        links.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct(),
+        "links",
+    )
+    before = None
+    while (state := now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()) != before:
+        before = state
+        if not state[0]:
+            break
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        small = _to_smallest(large)
+        now = stored(
+            small.select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .where("a != b")
+            .unionByName(small.select("a", F.col("m").alias("b")))
+            .distinct(),
+            "links",
+        )
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
