@@ -130,8 +130,16 @@ def plan_bins(counts: dict[int, int], capacity: int) -> pd.DataFrame:
     """Pack ``counts[length]`` pieces of each length; one row per run of equal places.
 
     Pieces number ``first`` and on of a ``length`` go to sequence ``sequence``
-    and on, at ``offset``, one each, up to the next row of that length.
+    and on, at ``offset``, one each, up to the next row of that length. Using
+    up small pieces early can cost a few bins in the end, so the greedy bins are
+    also planned as they are, and the plan with fewer bins counts.
     """
+    plans = [_fill_bins(counts, capacity, replace) for replace in (True, False)]
+    return min(plans, key=lambda plan: plan[1])[0]
+
+
+def _fill_bins(counts: dict[int, int], capacity: int, replace: bool) -> tuple[pd.DataFrame, int]:
+    """The places of all pieces, and the number of bins."""
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
@@ -150,7 +158,7 @@ def plan_bins(counts: dict[int, int], capacity: int) -> pd.DataFrame:
             gap -= n * size
         times = min(left[s] // n for s, n in need.items())
         smallest = min(need)
-        if gap and sum(need.values()) > 1:
+        if replace and gap and sum(need.values()) > 1:
             room = gap + smallest
             below = np.maximum.accumulate(np.where(free > 0, sizes, 0))
             larger = np.flatnonzero(free[:room])
@@ -174,7 +182,7 @@ def plan_bins(counts: dict[int, int], capacity: int) -> pd.DataFrame:
                 offset += size
             left[size] -= times * need[size]
         sequence += int(times)
-    return pd.DataFrame(places, columns=["length", "first", "sequence", "offset"], dtype=np.int64)
+    return pd.DataFrame(places, columns=["length", "first", "sequence", "offset"], dtype=np.int64), sequence
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 1024, length_col: str = "length") -> DataFrame:

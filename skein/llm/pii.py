@@ -29,7 +29,7 @@ CHECKED = {
 #: Kinds of proposed spans.
 PROPOSED = {
     "secret": r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,}+",
-    "number": r"(?<![0-9])[0-9](?:[ ().-]?[0-9]){6,}+",
+    "number": r"(?<![A-Za-z0-9])[0-9](?:[ ().-]?[0-9]){6,}+(?![A-Za-z0-9])",
 }
 ORDER = [*CHECKED, *PROPOSED]
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"

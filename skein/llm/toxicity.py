@@ -81,6 +81,12 @@ class ToxicityModel:
     """Both classes' n-gram tables, and the weights that make a probability."""
 
     def __init__(self, counts: pd.DataFrame):
+        self.weights = np.array([-3.0, 1.0, 0.0, 0.0])
+        self.name = uuid.uuid4().hex
+        self.scores: dict[str, float] = {}
+        if counts.empty:
+            self.keys, self.table = np.array([np.iinfo(np.int64).min]), np.array([[0, 0, 1, 1]], np.float32)
+            return
         counts = counts.pivot_table(
             index=["n", "gram", "context", "suffix"], columns="toxic", values="count", fill_value=0, aggfunc="sum"
         ).reindex(columns=[0, 1], fill_value=0).reset_index()
@@ -105,9 +111,6 @@ class ToxicityModel:
         left = contexts.reindex(keys).fillna(1)
         self.keys = np.concatenate([[np.iinfo(np.int64).min], keys])
         self.table = np.vstack([[0, 0, 1, 1], np.hstack([own.to_numpy(), left.to_numpy()])]).astype(np.float32)
-        self.weights = np.array([-3.0, 1.0, 0.0, 0.0])
-        self.name = uuid.uuid4().hex
-        self.scores: dict[str, float] = {}
 
     def differences(self, words: list[str]) -> np.ndarray:
         """Log-likelihood of each word as toxic less that as ordinary."""
