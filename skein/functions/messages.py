@@ -18,7 +18,11 @@ never influences them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z, the range of valid event times.
@@ -31,14 +35,40 @@ NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 STATUS_OK = "ok"
 
+#: Held while a session setting is changed, as loads run in several threads.
+_setting = threading.Lock()
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_json(value) -> Column:
-    """The value parsed as a VARIANT, or NULL when it is not one JSON document."""
-    return F.try_parse_json(_col(value))
+    """The value parsed as a VARIANT, or NULL when it is not one JSON document.
+
+    The parser stops after the first document, so the value is parsed as the
+    first element of an array whose second and last element marks its end.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), _col(value), F.lit(',"#end"]')))
+    alone = (F.try_variant_get(whole, "$[1]", "string") == "#end") & F.try_variant_get(whole, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(whole, "$[0]", "variant"))
+
+
+@contextmanager
+def last_key_wins(spark: SparkSession) -> Iterator[None]:
+    """JSON columns made in this context take the last of an object's repeated keys.
+
+    Spark fixes the choice when a column is added to a DataFrame, so the
+    session's own setting is restored afterwards.
+    """
+    name = "spark.sql.variant.allowDuplicateKeys"
+    with _setting:
+        before = spark.conf.get(name)
+        spark.conf.set(name, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
 
 
 def _is_number(variant_field: Column) -> Column:
@@ -119,7 +149,8 @@ def with_message_day(df, value: str = "value", keep_doc: bool = False, field: st
     """
     base = df.columns
     v = F.col(value)
-    out = df.withColumn("_doc", parse_json(value))
+    with last_key_wins(df.sparkSession):
+        out = df.withColumn("_doc", parse_json(value))
     path = f"$.{field}"
     out = out.withColumn("_ts_num", _is_number(F.try_variant_get(F.col("_doc"), path, "variant")))
     out = out.withColumn("_ts_raw", F.when(F.col("_ts_num"), F.try_variant_get(F.col("_doc"), path, "bigint")))

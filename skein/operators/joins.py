@@ -1,4 +1,4 @@
-"""Joins: equi-joins on text keys, the order-amount report, checked cross
+"""Joins: equi-joins on text keys, the order-amount report, cross
 joins, source-tagged unions and key co-location.
 
 Join keys are matched as exact text. NULL and empty keys never match: an
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from skein.functions.money import amount_value, format_amount
 from skein.session import default_parallelism
 
-# Largest row count of a cross-join side that is broadcast to every task.
-CROSS_BROADCAST_MAX_ROWS = 100_000
 
 REPORT_COLUMNS = [
     "order_id",
@@ -83,20 +81,8 @@ def unmatched_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(keys, key, "left_anti")
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def cross_join(left: DataFrame, right: DataFrame, max_broadcast_rows: int = CROSS_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Every left row with every right row.
-
-    The right side is broadcast when its row count is proven small, giving a
-    shuffle-free nested loop next to each left partition; otherwise Spark's
-    cartesian product pairs the partitions of both sides.
-    """
-    if fits_broadcast(right, max_broadcast_rows):
-        return left.crossJoin(F.broadcast(right))
+def cross_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every left row with every right row; Spark broadcasts a side by its size in bytes."""
     return left.crossJoin(right)
 
 

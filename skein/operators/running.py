@@ -67,7 +67,12 @@ def running_positions(
         _PID, F.spark_partition_id()
     )
     w = Window.partitionBy(_PID, *groups).orderBy(*orders)
-    local = ranged.withColumn("_lpos", F.row_number().over(w))
+    if gcols or value_col is not None or last_col is not None:
+        local = ranged.withColumn("_lpos", F.row_number().over(w))
+    else:
+        # The row index within a sorted partition numbers all rows without a second shuffle.
+        index = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        local = ranged.sortWithinPartitions(*orders).withColumn("_lpos", index + 1)
     if value_col is not None:
         v = _as_col(value_col)
         local = local.withColumn("_lval", v).withColumn(

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +17,15 @@ from skein.operators.bloom import bloom_build, might_contain
 from skein.session import new_job_dir, table
 from skein.sources import log as mlog
 from skein.sources.compact import compact
-from skein.sources.day_table import load_by_day, read_day_table
+from skein.sources.day_table import load_by_day, read_day_table, save_ledger
 from skein.sources.lines import LZOP_CODEC
 
+#: Topics that are loaded or compacted at the same time.
+TOPICS_AT_A_TIME = 4
 LOG_COLUMNS = ["topic", "partition", "offset", "key", "value", "append_time"]
 
 
-def allow_duplicate_keys(spark: SparkSession) -> None:
-    """Parse JSON objects with repeated keys as standard parsers do: the last one wins."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    allow_duplicate_keys(spark)
     return table(spark, tables_dir, "log_messages").select(*LOG_COLUMNS)
 
 
@@ -81,12 +76,13 @@ def _load_all_topics(spark: SparkSession, tables_dir: str, work: str) -> tuple[D
 
     Read ranges for all topics are planned with one pass over the log; a
     topic with nothing new (or known only to the ledger) loads nothing.
-    Returns the loaded rows and the topics considered.
+    Returns the loaded rows and the topics that have a table. One ledger over
+    all topics is saved in the end as ``all_topics``.
     """
     log = _log(spark, tables_dir)
     ledger = _ledger(spark, tables_dir)
     ranges = mlog.plan_ranges(log, ledger)
-    topics = sorted({r["topic"] for r in ranges.collect()})
+    topics = sorted({r["topic"] for r in ranges.collect() if r["until_offset"] > r["from_offset"]})
 
     def load(topic: str) -> DataFrame:
         settings = {
@@ -98,11 +94,12 @@ def _load_all_topics(spark: SparkSession, tables_dir: str, work: str) -> tuple[D
         }
         return load_by_day(log, ledger, settings, ranges=ranges)
 
-    with ThreadPoolExecutor(max_workers=max(1, len(topics))) as pool:
+    with ThreadPoolExecutor(max_workers=TOPICS_AT_A_TIME) as pool:
         loaded = list(pool.map(load, topics))
     out = spark.createDataFrame([], "topic string, partition int, offset bigint, dt string, value string")
     for df in loaded:
         out = out.unionByName(df)
+    save_ledger(spark, f"{work}/base", "all_topics", mlog.new_ledger(ledger, ranges))
     return out, topics
 
 
@@ -112,13 +109,10 @@ def message_day_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _read_tables(spark: SparkSession, tables_root: str, topics, from_dt=None, until_dt=None) -> DataFrame:
-    """Union of the topics' day tables; a topic that never loaded a message has none."""
+    """Union of the topics' day tables."""
     out = spark.createDataFrame([], "topic string, dt string, value string")
     for t in topics:
-        try:
-            part = read_day_table(spark, f"{tables_root}/{t}", from_dt, until_dt)
-        except AnalysisException:
-            continue
+        part = read_day_table(spark, f"{tables_root}/{t}", from_dt, until_dt)
         out = out.unionByName(part.withColumn("topic", F.lit(t)).select("topic", "dt", "value"))
     return out
 
@@ -142,12 +136,8 @@ def compact_day_table(spark: SparkSession, tables_dir: str, num_files: int = 5)
     _, topics = _load_all_topics(spark, tables_dir, work)
 
     def compact_topic(t: str) -> None:
-        try:
-            source = read_day_table(spark, f"{work}/tables/{t}", with_file=True)
-        except AnalysisException:
-            return
         compact(
-            source,
+            read_day_table(spark, f"{work}/tables/{t}", with_file=True),
             f"{work}/compacted/{t}",
             num_files=num_files,
             codec=LZOP_CODEC,
@@ -156,7 +146,7 @@ def compact_day_table(spark: SparkSession, tables_dir: str, num_files: int = 5)
             partition_by=["dt"],
         )
 
-    with ThreadPoolExecutor(max_workers=max(1, len(topics))) as pool:
+    with ThreadPoolExecutor(max_workers=TOPICS_AT_A_TIME) as pool:
         list(pool.map(compact_topic, topics))
     return _read_tables(spark, f"{work}/compacted", topics)
 

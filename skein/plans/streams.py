@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import messages as ops
-from skein.plans.messages import allow_duplicate_keys
 from skein.session import new_job_dir, table
 from skein.sources.log import MESSAGE_KEY
 from skein.streaming.day_load import read_daily_counts, read_log_stream, stream_daily_counts as start_daily_counts
 from skein.streaming.day_load import stream_load_by_day as start_load_by_day
 
-LOG_TABLE_GLOB = "log_messages.parquet"
-
 
 def _topics(spark: SparkSession, tables_dir: str) -> list[str]:
     return sorted(r["topic"] for r in table(spark, tables_dir, "log_messages").select("topic").distinct().collect())
@@ -25,9 +22,8 @@ def stream_load_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the messages the load delivers: each well-formed message once,
     with its event day and verbatim value.
     """
-    allow_duplicate_keys(spark)
     work = new_job_dir(spark, "stream_load_by_day")
-    stream = read_log_stream(spark, tables_dir, LOG_TABLE_GLOB)
+    stream = read_log_stream(spark, f"{tables_dir}/log_messages.parquet")
     for q in start_load_by_day(stream, f"{work}/tables", f"{work}/checkpoints", _topics(spark, tables_dir)):
         q.awaitTermination()
     log = table(spark, tables_dir, "log_messages")
@@ -36,8 +32,7 @@ def stream_load_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of well-formed messages per topic and event day, kept by a stream."""
-    allow_duplicate_keys(spark)
     work = new_job_dir(spark, "stream_daily_counts")
-    stream = read_log_stream(spark, tables_dir, LOG_TABLE_GLOB)
+    stream = read_log_stream(spark, f"{tables_dir}/log_messages.parquet")
     start_daily_counts(stream, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
     return read_daily_counts(spark, f"{work}/counts").select("topic", "dt", F.col("messages").cast("bigint"))

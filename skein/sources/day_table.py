@@ -6,10 +6,11 @@ value, verbatim), partitioned by the message's UTC event day however late it
 is. Malformed messages are dropped but still consumed.
 
 Exactly-once: each load writes below ``dt=.../run=<id>/``, where the run ID is
-derived from the starting offsets. Writes use dynamic partition overwrite, so
-a rerun after a failure replaces only its own files; the ledger is saved only
-after the data is committed, as a new numbered version, and a rerun with
-nothing new writes nothing.
+derived from the topic's ledger rows before the load. A rerun after a failure
+starts from the same ledger, however much the log has grown meanwhile, so it
+replaces the files of the failed run. The ledger is saved only after the data is
+committed, as a new numbered version, and a rerun with nothing new writes
+nothing.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.messages import STATUS_OK, with_message_day
+from skein.session import materialize, new_job_dir
 from skein.sources import log as mlog
 from skein.sources.lines import LZOP_CODEC
 
@@ -34,11 +37,11 @@ def check_settings(settings: Mapping[str, str]) -> None:
         raise ValueError(f"missing load settings: {', '.join(missing)}")
 
 
-def run_id(ranges_rows) -> str:
-    """A run ID determined by the starting offsets, so a rerun reuses it."""
+def run_id(ledger_rows) -> str:
+    """A run ID determined by the ledger that a load starts from, so a rerun reuses it."""
     key = ";".join(
-        f"{r['topic']}/{r['partition']}@{r['from_offset']}"
-        for r in sorted(ranges_rows, key=lambda r: (r["topic"], r["partition"]))
+        f"{r['topic']}/{r['partition']}@{r['next_offset']}"
+        for r in sorted(ledger_rows, key=lambda r: (r["topic"], r["partition"]))
     )
     return hashlib.sha1(key.encode()).hexdigest()[:16]
 
@@ -60,24 +63,27 @@ def load_ledger(spark: SparkSession, base_path: str, table: str, initial: DataFr
     Ledgers are saved as numbered versions ``batch=<n>`` and never rewritten
     in place, so a crash while saving leaves the previous version intact.
     """
-    root = ledger_path(base_path, table)
-    try:
-        saved = spark.read.schema(LEDGER_SCHEMA + ", batch int").parquet(root)
-        latest = saved.agg(F.max("batch")).first()[0]
-    except Exception:
-        latest = None
+    saved, latest = _saved_ledgers(spark, ledger_path(base_path, table))
     if latest is None:
         return initial if initial is not None else spark.createDataFrame([], LEDGER_SCHEMA)
     return saved.where(F.col("batch") == latest).drop("batch")
 
 
+def _saved_ledgers(spark: SparkSession, root: str) -> tuple[DataFrame | None, int | None]:
+    """All saved versions and the number of the latest; an unreadable ledger is an error."""
+    try:
+        saved = spark.read.schema(LEDGER_SCHEMA + ", batch int").parquet(root)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None, None
+    return saved, saved.where(F.col("topic").isNotNull()).agg(F.max("batch")).first()[0]
+
+
 def save_ledger(spark: SparkSession, base_path: str, table: str, ledger: DataFrame) -> None:
     """Save ``ledger`` as the next version; it holds one row per topic partition."""
     root = ledger_path(base_path, table)
-    try:
-        latest = spark.read.schema(LEDGER_SCHEMA + ", batch int").parquet(root).agg(F.max("batch")).first()[0]
-    except Exception:
-        latest = None
+    latest = _saved_ledgers(spark, root)[1]
     version = 0 if latest is None else latest + 1
     rows = ledger.select("topic", "partition", "next_offset", "committed_at").collect()
     frozen = spark.createDataFrame(rows, LEDGER_SCHEMA)
@@ -94,8 +100,9 @@ def load_by_day(
     """Load one topic's new messages into its day table and save the new ledger.
 
     ``ranges`` may carry read ranges already planned for several topics; only
-    this topic's rows are used. Returns the loaded rows ``topic, partition,
-    offset, dt, value``.
+    this topic's rows are used. New messages are parsed once, into a Parquet
+    copy in a new job folder; the text lines are written from it, and its rows
+    ``topic, partition, offset, dt, value`` are returned.
     """
     check_settings(settings)
     spark = log.sparkSession
@@ -104,6 +111,7 @@ def load_by_day(
         ranges = mlog.plan_ranges(log.where(F.col("topic") == topic), ledger, [topic])
     rows = [r for r in ranges.collect() if r["topic"] == topic]
     ranges = spark.createDataFrame(rows, "topic string, partition int, from_offset bigint, until_offset bigint")
+    own = ledger.where(F.col("topic") == topic)
     todo = [r for r in rows if r["until_offset"] > r["from_offset"]]
     messages = mlog.read_log_range(log.where(F.col("topic") == topic), ranges)
     loaded = (
@@ -113,7 +121,8 @@ def load_by_day(
     )
     if not todo:
         return loaded.limit(0)
-    rid = run_id(todo)
+    rid = run_id(own.collect())
+    loaded = materialize(loaded, new_job_dir(spark, "loaded"))
     # Rebalance on the day: few files per day folder, and AQE splits a hot day over several tasks.
     (
         loaded.select("value", "dt", F.lit(rid).alias("run"))
@@ -124,7 +133,7 @@ def load_by_day(
         .partitionBy("dt", "run")
         .text(table_path(settings["output_path"], settings["table"]))
     )
-    save_ledger(spark, settings["base_path"], settings["table"], mlog.new_ledger(ledger, ranges))
+    save_ledger(spark, settings["base_path"], settings["table"], mlog.new_ledger(own, ranges))
     return loaded
 
 

@@ -128,8 +128,9 @@ def read_log_range(log: DataFrame, ranges: DataFrame, cols: Sequence[str] = ("va
 def new_ledger(ledger: DataFrame, ranges: DataFrame, committed_at=None) -> DataFrame:
     """The ledger after loading ``ranges``: loaded partitions move to ``until_offset``.
 
-    Rows of partitions that were not read stay unchanged.
+    Rows of partitions without new messages stay unchanged.
     """
+    ranges = ranges.where(F.col("until_offset") > F.col("from_offset"))
     stamp = F.current_timestamp() if committed_at is None else F.lit(committed_at)
     loaded = ranges.select(
         *PARTITION_KEY, F.col("until_offset").alias("next_offset"), stamp.alias("committed_at")

@@ -106,3 +106,16 @@ def test_message_day_in_other_zone_and_field(spark):
     rows = with_message_day(df, field="t", tz="America/Los_Angeles").collect()
     assert [(r.status, r.seconds, r.dt) for r in rows] == [("ok", 1704074400, "20231231"), ("ok", 0, "19691231")]
     assert with_message_day(df, field="t").first().dt == "20240101"
+
+
+def test_only_one_json_document_counts_with_any_setting(spark):
+    from skein.functions.messages import with_message_day
+
+    values = ['{"timestamp":5} x', '{"timestamp":5}{"timestamp":6}', "1 2", "1,2", '1,"#end"', ' {"timestamp":5} ', "[1]",
+              '{"timestamp":1,"timestamp":86400}']
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    rows = with_message_day(spark.createDataFrame([(v,) for v in values], "value string")).collect()
+    assert [r.status for r in rows] == ["invalid_json"] * 5 + ["ok"] * 3
+    assert rows[-1].seconds == 86400
+    assert spark.conf.get(name) == before

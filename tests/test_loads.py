@@ -3,6 +3,7 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from skein.sources import log as mlog
@@ -121,3 +122,43 @@ def test_jobs_with_a_fully_loaded_topic(spark, work):
     assert [(r.topic, r.dt) for r in messages.message_day_load(spark, folder).collect()] == [("b", "19700102")]
     assert [(r.topic, r.dt) for r in messages.day_range_read(spark, folder, "19700101", "19700103").collect()] == [("b", "19700102")]
     assert [(r.topic, r.dt) for r in messages.compact_day_table(spark, folder).collect()] == [("b", "19700102")]
+
+
+def test_rerun_after_another_partition_grew_loads_nothing_twice(spark, work):
+    s = _settings(work)
+    start = spark.createDataFrame([("t", 1, 1, None), ("u", 0, 7, None)], LEDGER)
+    rows = [("t", 0, 0, '{"timestamp":0}'), ("t", 1, 0, '{"timestamp":0}')]
+    load_by_day(_log(spark, rows), start, s)
+    # As after a crash before the ledger was saved: the same ledger, but partition 1 has a new message.
+    again = load_by_day(_log(spark, [*rows, ("t", 1, 1, '{"timestamp":86400}')]), start, s)
+    expected = [("19700101", '{"timestamp":0}'), ("19700102", '{"timestamp":86400}')]
+    assert sorted((r.dt, r.value) for r in read_day_table(spark, f"{work}/out/t").collect()) == expected
+    assert sorted((r.dt, r.value) for r in again.collect()) == expected
+    saved = load_ledger(spark, work + "/base", "t").collect()
+    assert sorted((r.topic, r.partition, r.next_offset) for r in saved) == [("t", 0, 1), ("t", 1, 2)]
+
+
+def test_ledger_rows_without_new_messages_stay(spark):
+    ledger = spark.createDataFrame([("old", 0, 5, None), ("t", 0, 1, None)], LEDGER)
+    log = _log(spark, [("t", 0, 0, "{}"), ("t", 1, 0, "{}")])
+    rows = {(r.topic, r.partition): r for r in mlog.new_ledger(ledger, mlog.advance_offsets(log, ledger)).collect()}
+    assert {k: r.next_offset for k, r in rows.items()} == {("old", 0): 5, ("t", 0): 1, ("t", 1): 1}
+    assert rows["old", 0].committed_at is None and rows["t", 0].committed_at is None
+
+
+def test_unreadable_ledger_is_an_error(spark, work):
+    folder = f"{work}/base/_offsets/t/batch=0"
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.parquet", "w") as f:
+        f.write("not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        load_ledger(spark, work + "/base", "t")
+
+
+def test_streams_read_a_log_of_many_part_files(spark, work):
+    from skein.plans import streams
+
+    rows = [("t", 0, i, '{"timestamp":%d}' % (86400 * (i % 2))) for i in range(10)]
+    _log(spark, rows).repartition(3).write.parquet(f"{work}/log_messages.parquet")
+    counts = {r.dt: r.messages for r in streams.stream_daily_counts(spark, work).collect()}
+    assert counts == {"19700101": 5, "19700102": 5}

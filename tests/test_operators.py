@@ -213,7 +213,6 @@ def test_cross_join_counts(spark):
     left = spark.range(7)
     right = spark.range(3).withColumnRenamed("id", "r")
     assert cross_join(left, right).count() == 21
-    assert cross_join(left, right, max_broadcast_rows=1).count() == 21
 
 
 def test_total_sort_layout(spark):
@@ -469,3 +468,24 @@ def test_read_lines_decompresses(spark, work, codec, ext):
     back = read_lines(spark, work + "/c", with_path=True, line_sep="\n")
     assert sorted(r.line for r in back.collect()) == sorted(r[0] for r in rows)
     assert all(r.file_path.endswith(ext) for r in back.collect())
+
+
+def test_dense_ids_move_rows_once(spark):
+    from skein.operators.ids import dense_ids
+    from skein.operators.running import running_positions
+
+    moved = []
+    checkpoint = type(spark.range(1)).checkpoint
+
+    def seen(df, eager=True):
+        moved.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        return checkpoint(df, eager)
+
+    type(spark.range(1)).checkpoint = seen
+    try:
+        ids = [r.id for r in dense_ids(spark.range(500).selectExpr("500 - id as k"), ["k"]).orderBy("k").collect()]
+        running_positions(spark.range(5).selectExpr("id % 2 as g", "id"), ["g"], ["id"]).collect()
+    finally:
+        type(spark.range(1)).checkpoint = checkpoint
+    assert ids == list(range(1, 501))
+    assert moved[0] == 1
