@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not state[0]:
             break
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         small = _to_smallest(large)
         now = stored(
             small.select(F.col("b").alias("a"), F.col("m").alias("b"))

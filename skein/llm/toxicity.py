@@ -78,7 +78,11 @@ def count_ngrams(texts: list[str], toxic: np.ndarray) -> pd.DataFrame:
 
 
 class ToxicityModel:
-    """Both classes' n-gram tables, and the weights that make a probability."""
+    """Both classes' n-gram tables, and the weights that make a probability.
+
+    ``counts`` has a row ``(gram, context, suffix, n, 0, 1)`` for each n-gram,
+    the last two its counts in ordinary and in toxic documents.
+    """
 
     def __init__(self, counts: pd.DataFrame):
         self.weights = np.array([-3.0, 1.0, 0.0, 0.0])
@@ -87,9 +91,7 @@ class ToxicityModel:
         if counts.empty:
             self.keys, self.table = np.array([np.iinfo(np.int64).min]), np.array([[0, 0, 1, 1]], np.float32)
             return
-        counts = counts.pivot_table(
-            index=["n", "gram", "context", "suffix"], columns="toxic", values="count", fill_value=0, aggfunc="sum"
-        ).reindex(columns=[0, 1], fill_value=0).reset_index()
+        counts = counts.rename(columns={"0": 0, "1": 1})
         parts = []
         for n, rows in counts.groupby("n"):
             rows = rows.copy()
@@ -211,8 +213,8 @@ def fit_toxicity(
         in_batches(
             texts.where("part > 0"), count, "gram long, context long, suffix long, n int, toxic int, count long"
         )
-        .groupBy("gram", "context", "suffix", "n", "toxic")
-        .agg(F.sum("count").alias("count"))
+        .groupBy("gram", "context", "suffix", "n")
+        .agg(*[F.sum(F.when(F.col("toxic") == y, F.col("count")).otherwise(0)).alias(str(y)) for y in (0, 1)])
     )
     model = ToxicityModel(counts.toArrow().to_pandas())
 
