@@ -11,6 +11,9 @@ from skein.sources.log import MESSAGE_KEY
 from skein.streaming.day_load import read_daily_counts, read_log_stream, stream_daily_counts as start_daily_counts
 from skein.streaming.day_load import stream_load_by_day as start_load_by_day
 
+#: A pattern, as streams take a single file only by one; it matches a folder of part files too.
+LOG_TABLE = "/log_messages.parque[t]"
+
 
 def _topics(spark: SparkSession, tables_dir: str) -> list[str]:
     return sorted(r["topic"] for r in table(spark, tables_dir, "log_messages").select("topic").distinct().collect())
@@ -23,7 +26,7 @@ def stream_load_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     with its event day and verbatim value.
     """
     work = new_job_dir(spark, "stream_load_by_day")
-    stream = read_log_stream(spark, f"{tables_dir}/log_messages.parquet")
+    stream = read_log_stream(spark, tables_dir + LOG_TABLE)
     for q in start_load_by_day(stream, f"{work}/tables", f"{work}/checkpoints", _topics(spark, tables_dir)):
         q.awaitTermination()
     log = table(spark, tables_dir, "log_messages")
@@ -33,6 +36,6 @@ def stream_load_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of well-formed messages per topic and event day, kept by a stream."""
     work = new_job_dir(spark, "stream_daily_counts")
-    stream = read_log_stream(spark, f"{tables_dir}/log_messages.parquet")
+    stream = read_log_stream(spark, tables_dir + LOG_TABLE)
     start_daily_counts(stream, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
     return read_daily_counts(spark, f"{work}/counts").select("topic", "dt", F.col("messages").cast("bigint"))
