@@ -83,3 +83,20 @@ def approx_distinct(df: DataFrame, group: str | Sequence[str], col: str | Column
     return df.groupBy(*groups).agg(
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("bigint").alias(out)
     )
+
+
+def inverted_index(df: DataFrame, col: str = "line", mode: str = "ws_plus") -> DataFrame:
+    """``token, file_path, line_nos, occurrences``: where each token occurs.
+
+    Occurrences are counted for each line first, inside the tasks, so a frequent token
+    moves once for a line at most; ``line_nos`` is ascending.
+    """
+    per_line = (
+        explode_tokens(df, col, mode, keep=["file_path", "line_no"])
+        .groupBy("token", "file_path", "line_no")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return per_line.groupBy("token", "file_path").agg(
+        F.sort_array(F.collect_list(F.col("line_no").cast("bigint"))).alias("line_nos"),
+        F.sum("_n").cast("bigint").alias("occurrences"),
+    )

@@ -101,3 +101,39 @@ def log_partition_summary(log: DataFrame) -> DataFrame:
         F.min("first_append").alias("first_append"),
         F.max("last_append").alias("last_append"),
     )
+
+
+def latest_by_key(log: DataFrame) -> DataFrame:
+    """The message with the largest offset of each key in each partition, whatever its value.
+
+    Tasks keep one message for each key before the shuffle, so a busy key moves once
+    for each task.
+    """
+    newest = F.max_by(F.struct("offset", "value", "append_time"), F.col("offset"))
+    per_key = log.where(F.col("key").isNotNull()).groupBy(*PARTITION_KEY, "key").agg(newest.alias("_newest"))
+    return per_key.select(*PARTITION_KEY, "key", "_newest.*")
+
+
+def sessions(events: DataFrame, key: str, seconds: str, gap: int, block_seconds: int = 86400) -> DataFrame:
+    """``key, session_start, session_end, messages``: events with pauses of at most ``gap`` seconds.
+
+    ``seconds`` holds whole epoch seconds; neither column may be NULL. Events of one
+    key and second are counted together first, and a key's history is cut into blocks
+    of ``block_seconds``, so a busy key is spread over many tasks.
+    """
+    per_second = events.groupBy(key, seconds).agg(F.count(F.lit(1)).alias("_events"))
+    ordered = running_by_block(per_second, [key], seconds, last_col=seconds, block_size=block_seconds, prev_col="_prev")
+    starts = F.col("_prev").isNull() | (F.col(seconds) - F.col("_prev") > gap)
+    flagged = ordered.drop("pos").withColumn("_starts", starts.cast("int"))
+    numbered = running_by_block(
+        flagged, [key], seconds, value_col="_starts", block_size=block_seconds, before_col="_before"
+    )
+    return (
+        numbered.groupBy(key, (F.col("_before") + F.col("_starts")).alias("_session"))
+        .agg(
+            F.min(seconds).alias("session_start"),
+            F.max(seconds).alias("session_end"),
+            F.sum("_events").cast("bigint").alias("messages"),
+        )
+        .drop("_session")
+    )

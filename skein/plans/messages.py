@@ -430,3 +430,42 @@ DAILY_TOPIC_BYTES_SQL = f"""
 SELECT topic, dt, count(*) AS messages, CAST(sum(octet_length(encode(value)) + 1) AS BIGINT) AS bytes
 FROM {_OK_SQL} GROUP BY topic, dt
 """
+
+
+# ---------------------------------------------------------------- device state and activity
+
+
+def latest_key_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest message of each key in each partition: the current state of every device."""
+    return ops.latest_by_key(_log(spark, tables_dir)).select(
+        "topic", "partition", "key", "offset", "value", "append_time"
+    )
+
+
+LATEST_KEY_MESSAGES_SQL = f"""
+SELECT topic, partition, key, "offset", value, append_time FROM {_DISTINCT_LOG_SQL} m
+WHERE key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY topic, partition, key ORDER BY "offset" DESC) = 1
+"""
+
+
+def device_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each device's application events in sessions, cut where it pauses for over ``gap_seconds``.
+
+    Only events that carry their own time take part.
+    """
+    log = _log(spark, tables_dir).where((F.col("topic") == "app_events") & F.col("key").isNotNull())
+    timed = ops.well_formed(log, fields={"own_time": lambda doc: json_number(doc, "timestamp").isNotNull()})
+    return ops.sessions(timed.where("own_time"), "key", "seconds", gap_seconds)
+
+
+DEVICE_SESSIONS_SQL = f"""
+WITH e AS (SELECT key, seconds FROM {_OK_SQL}
+           WHERE topic = 'app_events' AND key IS NOT NULL
+             AND json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')),
+g AS (SELECT *, CASE WHEN seconds - lag(seconds) OVER (PARTITION BY key ORDER BY seconds) <= 1800 THEN 0 ELSE 1 END AS first
+      FROM e),
+n AS (SELECT *, sum(first) OVER (PARTITION BY key ORDER BY seconds, first DESC ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT key, min(seconds) AS session_start, max(seconds) AS session_end, count(*) AS messages
+FROM n GROUP BY key, session
+"""

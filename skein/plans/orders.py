@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import joins
+from skein.operators import orders as checks
 from skein.operators.bloom import bloom_build, might_contain
 from skein.operators.running import expand_copies, running_by_block, running_positions
 from skein.functions.text import field
 from skein.session import materialize, new_job_dir, table
-from skein.sources.delimited import write_delimited
+from skein.sources.delimited import read_delimited, write_delimited
 from skein.sources.sequence import read_sequence_file, write_sequence_file
 
 ORDER_COLUMNS = ["order_id", "user_id", "product_id", "count"]
@@ -290,6 +291,74 @@ FROM g
 """
 
 
+def _write_order_report(checked: DataFrame, output_path: str, mode: str) -> None:
+    """Good orders as comma-separated files below ``report``, all others below ``quarantine``."""
+    ok = F.col("status") == "ok"
+    write_delimited(checked.where(ok).drop("status"), f"{output_path}/report", mode=mode)
+    write_delimited(checked.where(~ok).select(*ORDER_COLUMNS, "status"), f"{output_path}/quarantine", mode=mode)
+
+
+def clean_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order once with its amount, or with the reason why it has none; both are written."""
+    job = new_job_dir(spark, "clean_order_report")
+    checked = materialize(checks.check_orders(_orders(spark, tables_dir), _products(spark, tables_dir)), f"{job}/result")
+    _write_order_report(checked, job, "errorifexists")
+    return checked
+
+
+def clean_order_report_from_files(
+    spark: SparkSession, orders_path: str, products_path: str, output_path: str
+) -> DataFrame:
+    """The checked order report from comma-separated exports with a header line.
+
+    Fields are taken by position: ``order_id, user_id, product_id, count`` and
+    ``product_id, product_name, unit_price``. ``output_path`` gets the folders
+    ``report`` and ``quarantine``, in place of those of an earlier run.
+    """
+    orders = read_delimited(
+        spark, orders_path, "order_id bigint, user_id bigint, product_id string, count bigint", quoted=True
+    )
+    products = read_delimited(
+        spark, products_path, "product_id string, product_name string, unit_price decimal(12,2)", quoted=True
+    )
+    checked = materialize(checks.check_orders(orders, products), new_job_dir(spark, "clean_order_report"))
+    _write_order_report(checked, output_path.rstrip("/"), "overwrite")
+    return checked
+
+
+CLEAN_ORDER_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT order_id, user_id, nullif(product_id, '') AS product_id, count FROM order_rows),
+p AS (SELECT product_id, count(*) AS versions, max(product_name) AS product_name, max(unit_price) AS unit_price
+      FROM (SELECT DISTINCT product_id, nullif(product_name, '') AS product_name, unit_price FROM products)
+      WHERE product_id <> '' GROUP BY product_id),
+s AS (SELECT o.*, p.product_name, p.unit_price,
+             CASE WHEN user_id IS NULL OR o.product_id IS NULL OR count IS NULL OR count < 1 THEN 'invalid'
+                  WHEN versions IS NULL THEN 'unknown_product' WHEN versions > 1 THEN 'ambiguous_product'
+                  WHEN unit_price IS NULL THEN 'no_price' ELSE 'ok' END AS status
+      FROM o LEFT JOIN p ON o.product_id = p.product_id)
+SELECT order_id, user_id, product_id, count, status,
+       CASE WHEN status = 'ok' THEN product_name END AS product_name,
+       CASE WHEN status = 'ok' THEN unit_price END AS unit_price,
+       CASE WHEN status = 'ok' THEN CAST(CAST(unit_price AS DECIMAL(38,2)) * count AS DECIMAL(38,2)) END AS amount_value
+FROM s
+"""
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each ordered product, the ten others that most of the same users ordered."""
+    return checks.bought_together(_orders(spark, tables_dir), k=10)
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, product_id FROM order_rows WHERE user_id IS NOT NULL AND product_id <> ''),
+c AS (SELECT x.product_id, y.product_id AS other_product_id, count(*) AS users
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.product_id <> y.product_id GROUP BY ALL)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY users DESC, other_product_id) AS INTEGER) AS rank,
+       other_product_id, users
+FROM c QUALIFY rank <= 10
+"""
+
+
 def sequence_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write product id and name pairs as a SequenceFile and read them back."""
     pairs = _products(spark, tables_dir).select("product_id", "product_name")

@@ -123,6 +123,24 @@ SELECT DISTINCT unnest(toks) AS token FROM t
 """
 
 
+def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each token's files and lines, saved as a table."""
+    index = aggregates.inverted_index(_lines(spark, tables_dir, "doc_lines"))
+    return materialize(index, new_job_dir(spark, "inverted_index"))
+
+
+INVERTED_INDEX_SQL = """
+WITH t AS (
+  SELECT file_path, line_no,
+         CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, '[ \\t\\n\\x0B\\f\\r]+$', '') = '' THEN []::VARCHAR[]
+              ELSE regexp_split_to_array(regexp_replace(line, '[ \\t\\n\\x0B\\f\\r]+$', ''), '[ \\t\\n\\x0B\\f\\r]+') END AS toks
+  FROM doc_lines),
+u AS (SELECT file_path, line_no, unnest(toks) AS token FROM t)
+SELECT token, file_path, list_sort(list(DISTINCT line_no)) AS line_nos, count(*) AS occurrences
+FROM u GROUP BY token, file_path
+"""
+
+
 def token_overlap_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered pairs of different lines sharing at least three distinct tokens."""
     pairs = token_overlap_join(_lines(spark, tables_dir, "doc_lines"), min_shared=3, mode="ws")

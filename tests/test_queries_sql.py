@@ -65,6 +65,11 @@ CASES = [
     ("fan_out_by_offset", text.fan_out_by_offset, text.FAN_OUT_BY_OFFSET_SQL),
     ("key_partition_conflicts", messages.key_partition_conflicts, messages.KEY_PARTITION_CONFLICTS_SQL),
     ("daily_topic_bytes", messages.daily_topic_bytes, messages.DAILY_TOPIC_BYTES_SQL),
+    ("latest_key_messages", messages.latest_key_messages, messages.LATEST_KEY_MESSAGES_SQL),
+    ("device_sessions", messages.device_sessions, messages.DEVICE_SESSIONS_SQL),
+    ("inverted_index", text.inverted_index, text.INVERTED_INDEX_SQL),
+    ("clean_order_report", orders.clean_order_report, orders.CLEAN_ORDER_REPORT_SQL),
+    ("products_bought_together", orders.products_bought_together, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 
