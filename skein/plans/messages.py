@@ -5,6 +5,7 @@ log health and traffic reports.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,15 @@ from skein.operators.bloom import bloom_build, might_contain
 from skein.session import new_job_dir, table
 from skein.sources import log as mlog
 from skein.sources.compact import compact
-from skein.sources.day_table import load_by_day, read_day_table, save_ledger
+from skein.sources.day_table import (
+    ACCOUNT_SCHEMA,
+    backfill_days,
+    load_batch,
+    load_ledger,
+    read_day_table,
+    replace_days,
+    save_ledger,
+)
 from skein.sources.lines import LZOP_CODEC
 
 #: Topics that are loaded or compacted at the same time.
@@ -71,36 +80,44 @@ SELECT topic, partition, from_offset, greatest(from_offset, coalesce(log_end, fr
 """
 
 
-def _load_all_topics(spark: SparkSession, tables_dir: str, work: str) -> tuple[DataFrame, list[str]]:
-    """Load each topic into its own day table, topics running concurrently.
+def _settings(work: str, topic: str) -> dict[str, str]:
+    """Load settings of one topic's table below ``work``; the stored log stands in for a broker."""
+    return {
+        "table": topic,
+        "base_path": f"{work}/base",
+        "output_path": f"{work}/tables",
+        "topic": topic,
+        "brokers": "stored-log",
+    }
+
+
+def _each_topic(topics: list[str], task: Callable[[str], object]) -> list:
+    """Run ``task`` for each topic, a few at a time."""
+    with ThreadPoolExecutor(max_workers=TOPICS_AT_A_TIME) as pool:
+        return list(pool.map(task, topics))
+
+
+def _load_all_topics(spark: SparkSession, tables_dir: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """Load each topic of the log into its own day table.
 
-    Read ranges for all topics are planned with one pass over the log; a
-    topic with nothing new (or known only to the ledger) loads nothing.
-    Returns the loaded rows and the topics that have a table. One ledger over
-    all topics is saved in the end as ``all_topics``.
+    Returns the loaded rows and the account of every partition. One ledger over all
+    topics is saved in the end as ``all_topics``.
     """
     log = _log(spark, tables_dir)
     ledger = _ledger(spark, tables_dir)
-    ranges = mlog.plan_ranges(log, ledger)
-    topics = sorted({r["topic"] for r in ranges.collect() if r["until_offset"] > r["from_offset"]})
-
-    def load(topic: str) -> DataFrame:
-        settings = {
-            "table": topic,
-            "base_path": f"{work}/base",
-            "output_path": f"{work}/tables",
-            "topic": topic,
-            "brokers": "stored-log",
-        }
-        return load_by_day(log, ledger, settings, ranges=ranges)
+    topics = sorted(r["topic"] for r in log.select("topic").distinct().collect())
+    done = _each_topic(topics, lambda t: load_batch(log, ledger, _settings(work, t)))
+    loaded = spark.createDataFrame([], "topic string, partition int, offset bigint, dt string, value string")
+    account = spark.createDataFrame([], ACCOUNT_SCHEMA)
+    for rows, counts in done:
+        loaded, account = loaded.unionByName(rows), account.unionByName(counts)
+    save_ledger(spark, f"{work}/base", "all_topics", mlog.new_ledger(ledger, account))
+    return loaded, account
 
-    with ThreadPoolExecutor(max_workers=TOPICS_AT_A_TIME) as pool:
-        loaded = list(pool.map(load, topics))
-    out = spark.createDataFrame([], "topic string, partition int, offset bigint, dt string, value string")
-    for df in loaded:
-        out = out.unionByName(df)
-    save_ledger(spark, f"{work}/base", "all_topics", mlog.new_ledger(ledger, ranges))
-    return out, topics
+
+def _topics_read(account: DataFrame) -> list[str]:
+    """The topics that have a table: those of which something was read."""
+    return sorted(r["topic"] for r in account.where("until_offset > from_offset").select("topic").distinct().collect())
 
 
 def message_day_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,6 +125,30 @@ def message_day_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load_all_topics(spark, tables_dir, new_job_dir(spark, "message_day_load"))[0]
 
 
+def broker_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load one batch of new messages and account for each: loaded, or dropped as malformed.
+
+    One row per partition of the log. ``sources.day_table.load_from_broker`` does the
+    same from a live broker.
+    """
+    account = _load_all_topics(spark, tables_dir, new_job_dir(spark, "broker_batch_load"))[1]
+    present = _log(spark, tables_dir).select("topic", "partition").distinct()
+    return account.join(present, ["topic", "partition"], "left_semi")
+
+
+def day_table_backfill(
+    spark: SparkSession, tables_dir: str, from_dt: str = "20261001", until_dt: str = "20261101"
+) -> DataFrame:
+    """Load the day tables, rebuild ``from_dt <= dt < until_dt`` from the whole log, and read all days."""
+    work = new_job_dir(spark, "day_table_backfill")
+    _load_all_topics(spark, tables_dir, work)
+    log = _log(spark, tables_dir)
+    ledger = load_ledger(spark, f"{work}/base", "all_topics")
+    topics = sorted(r["topic"] for r in log.select("topic").distinct().collect())
+    _each_topic(topics, lambda t: backfill_days(log, ledger, _settings(work, t), from_dt, until_dt))
+    return _read_tables(spark, f"{work}/tables", topics)
+
+
 def _read_tables(spark: SparkSession, tables_root: str, topics, from_dt=None, until_dt=None) -> DataFrame:
     """Union of the topics' day tables."""
     out = spark.createDataFrame([], "topic string, dt string, value string")
@@ -122,33 +163,38 @@ def day_range_read(
 ) -> DataFrame:
     """Messages of days ``from_dt <= dt < until_dt`` read back from the loaded day tables."""
     work = new_job_dir(spark, "day_range_read")
-    _, topics = _load_all_topics(spark, tables_dir, work)
+    topics = _topics_read(_load_all_topics(spark, tables_dir, work)[1])
     return _read_tables(spark, f"{work}/tables", topics, from_dt, until_dt)
 
 
 def compact_day_table(spark: SparkSession, tables_dir: str, num_files: int = 5) -> DataFrame:
     """Each day folder of the loaded tables rewritten as at most five lzop files, read back.
 
-    The compacted copy is written to a new table root, so readers of the old
-    root never see a half-written folder. Topics are compacted concurrently.
+    Readers of a table see its old files until all its days are compacted.
     """
     work = new_job_dir(spark, "compact_day_table")
-    _, topics = _load_all_topics(spark, tables_dir, work)
+    topics = _topics_read(_load_all_topics(spark, tables_dir, work)[1])
 
     def compact_topic(t: str) -> None:
-        compact(
-            read_day_table(spark, f"{work}/tables/{t}", with_file=True),
-            f"{work}/compacted/{t}",
-            num_files=num_files,
-            codec=LZOP_CODEC,
-            line_col="value",
-            group_by=["file"],
-            partition_by=["dt"],
+        path = f"{work}/tables/{t}"
+        rows = read_day_table(spark, path, with_file=True)
+        replace_days(
+            spark,
+            path,
+            lambda run: compact(
+                rows.withColumn("run", F.lit(run)),
+                path,
+                num_files=num_files,
+                codec=LZOP_CODEC,
+                line_col="value",
+                group_by=["file"],
+                partition_by=["dt", "run"],
+                mode="append",
+            ),
         )
 
-    with ThreadPoolExecutor(max_workers=TOPICS_AT_A_TIME) as pool:
-        list(pool.map(compact_topic, topics))
-    return _read_tables(spark, f"{work}/compacted", topics)
+    _each_topic(topics, compact_topic)
+    return _read_tables(spark, f"{work}/tables", topics)
 
 
 # ---------------------------------------------------------------- event days
@@ -378,6 +424,21 @@ _LOADED_SQL = f"""
 
 MESSAGE_DAY_LOAD_SQL = f"SELECT * FROM {_LOADED_SQL}"
 
+BROKER_BATCH_LOAD_SQL = f"""
+SELECT s.topic, s.partition, any_value(coalesce(l.next_offset, 0)) AS from_offset,
+       greatest(any_value(coalesce(l.next_offset, 0)), max(s."offset") + 1) AS until_offset,
+       count(*) FILTER (s."offset" >= coalesce(l.next_offset, 0) AND s.status = 'ok') AS loaded,
+       count(*) FILTER (s."offset" >= coalesce(l.next_offset, 0) AND s.status <> 'ok') AS dropped
+FROM ({MESSAGE_STATUS_SQL}) s LEFT JOIN offset_ledger l ON l.topic = s.topic AND l.partition = s.partition
+GROUP BY s.topic, s.partition
+"""
+
+DAY_TABLE_BACKFILL_SQL = f"""
+SELECT s.topic, s.dt, s.value FROM {_OK_SQL} s
+LEFT JOIN offset_ledger l ON l.topic = s.topic AND l.partition = s.partition
+WHERE s."offset" >= coalesce(l.next_offset, 0) OR (s.dt >= '20261001' AND s.dt < '20261101')
+"""
+
 DAY_RANGE_READ_SQL = f"""
 SELECT topic, dt, value FROM {_LOADED_SQL} WHERE dt >= '20261201' AND dt < '20261208'
 """
@@ -386,6 +447,8 @@ COMPACT_DAY_TABLE_SQL = f"SELECT topic, dt, value FROM {_LOADED_SQL}"
 
 STREAM_LOAD_BY_DAY_SQL = f'SELECT topic, partition, "offset", dt, value FROM {_OK_SQL}'
 
+STREAM_LOADED_MESSAGES_SQL = f'SELECT topic, partition, "offset" FROM {_OK_SQL}'
+
 
 # ---------------------------------------------------------------- log health and sizing
 

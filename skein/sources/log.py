@@ -61,6 +61,31 @@ def offsets_json(ranges_rows, field: str) -> str:
     return json.dumps(out)
 
 
+def starting_offsets(ledger: DataFrame, topic: str, partitions: int | None = None) -> str:
+    """Kafka's map of the offsets to start from, or ``earliest`` where nothing was loaded yet.
+
+    Kafka wants every partition of the topic named and fails otherwise, so give the
+    topic's number of ``partitions`` once it has more than the ledger knows; new ones
+    are read from their earliest offset.
+    """
+    saved = {r["partition"]: r["next_offset"] for r in ledger.where(F.col("topic") == topic).collect()}
+    if not saved:
+        return "earliest"
+    known = sorted(saved.keys() | set(range(partitions or 0)))
+    earliest = -2
+    return offsets_json([{"topic": topic, "partition": p, "start": saved.get(p, earliest)} for p in known], "start")
+
+
+def new_messages(log: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``topic, partition, offset, value`` of messages at or above the saved offsets, each once.
+
+    The ledger has one row per log partition and is broadcast.
+    """
+    saved = F.broadcast(ledger.select(*PARTITION_KEY, "next_offset"))
+    rows = log.select(*MESSAGE_KEY, "value").join(saved, PARTITION_KEY, "left")
+    return distinct_messages(rows.where(F.col("offset") >= F.coalesce("next_offset", F.lit(0))).drop("next_offset"))
+
+
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per message; redelivered copies (same topic, partition, offset) removed.
 

@@ -11,7 +11,7 @@ keyed streaming deduplication on ``(topic, partition, offset)``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +41,41 @@ def _well_formed(stream: DataFrame, dedupe: bool = True) -> DataFrame:
     return with_message_day(rows).where(F.col("status") == STATUS_OK)
 
 
+def _delivered_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}/_delivered/messages"
+
+
+def _deliver(path: str, codec: str, record_values: bool) -> Callable[[DataFrame, int], None]:
+    """Writes one micro-batch's lines to the table at ``path``, then its record."""
+    cols = [*MESSAGE_KEY, "dt", *(["value"] if record_values else [])]
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            (
+                rows.select("value", "dt", F.lit(f"batch-{batch_id}").alias("run"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .option("compression", codec)
+                .partitionBy("dt", "run")
+                .text(path)
+            )
+            rows.select(*cols).write.mode("overwrite").parquet(f"{_delivered_path(path)}/batch={batch_id}")
+        finally:
+            rows.unpersist()
+
+    return deliver
+
+
+def read_delivered(spark: SparkSession, table_path: str) -> DataFrame:
+    """``topic, partition, offset, dt, value`` of all messages that streams delivered to a table.
+
+    ``value`` is NULL unless the load recorded values.
+    """
+    schema = "topic string, partition int, offset bigint, dt string, value string"
+    return spark.read.schema(schema).parquet(_delivered_path(table_path)).drop("batch")
+
+
 def stream_load_by_day(
     stream: DataFrame,
     output_path: str,
@@ -50,13 +85,19 @@ def stream_load_by_day(
     available_now: bool = True,
     dedupe: bool = True,
     files_per_day: int = 4,
+    record_values: bool = False,
 ) -> list[StreamingQuery]:
     """Start one query per topic appending values to ``<output>/<topic>/dt=yyyyMMdd/``.
 
+    Each micro-batch writes its lines below ``run=batch-<id>`` and then records the
+    messages that it delivered, for ``read_delivered``; a replayed batch replaces its own
+    files. The record holds keys and days, with ``record_values`` also the values.
+
     Each topic's table has its own checkpoint ``<checkpoint>/<topic>``. With
     ``available_now`` the queries process what is available and stop.
     ``dedupe`` removes redelivered copies of a message with keyed state that
-    keeps every message identity; a Kafka source never repeats an offset, so
+    keeps every message identity for good (use the RocksDB state store, which
+    keeps it on disk); a Kafka source never repeats an offset, so
     pass ``dedupe=False`` there and the load needs no state at all.
     Each micro-batch is laid out by day, spread over ``files_per_day`` tasks
     by a hash of the message identity, so a batch writes at most that many
@@ -66,14 +107,11 @@ def stream_load_by_day(
     for topic in topics:
         rows = _well_formed(stream.where(F.col("topic") == topic), dedupe)
         spread = F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_day))
-        rows = rows.repartition(F.col("dt"), spread).select("value", "dt")
         writer = (
-            rows.writeStream.format("text")
-            .option("compression", codec)
-            .option("path", f"{output_path.rstrip('/')}/{topic}")
-            .option("checkpointLocation", f"{checkpoint_path.rstrip('/')}/{topic}")
-            .partitionBy("dt")
+            rows.repartition(F.col("dt"), spread)
+            .writeStream.option("checkpointLocation", f"{checkpoint_path.rstrip('/')}/{topic}")
             .outputMode("append")
+            .foreachBatch(_deliver(f"{output_path.rstrip('/')}/{topic}", codec, record_values))
         )
         if available_now:
             writer = writer.trigger(availableNow=True)

@@ -7,8 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from skein.sources import log as mlog
-from skein.sources.day_table import load_by_day, load_ledger, read_day_table
-from skein.streaming.day_load import read_daily_counts, read_log_stream, stream_daily_counts, stream_load_by_day
+from skein.sources.day_table import (
+    backfill_days,
+    load_batch,
+    load_by_day,
+    load_ledger,
+    read_day_table,
+    replace_days,
+    write_days,
+)
+from skein.streaming.day_load import (
+    read_daily_counts,
+    read_delivered,
+    read_log_stream,
+    stream_daily_counts,
+    stream_load_by_day,
+)
 
 SCHEMA = "topic string, partition int, offset bigint, key string, value string, append_time timestamp"
 LEDGER = "topic string, partition int, next_offset bigint, committed_at timestamp"
@@ -69,6 +83,67 @@ def test_load_is_exactly_once(spark, work):
     assert read_day_table(spark, f"{work}/out/t", "19700101", "20240101").count() == 1
 
 
+def _days(spark, work):
+    return sorted((r.dt, r.value) for r in read_day_table(spark, f"{work}/out/t").collect())
+
+
+def test_backfill_replaces_only_its_days(spark, work):
+    s = _settings(work)
+    # A made-up log of three days; only its last two messages are above the first saved offset.
+    days = ["20240101", "20240102", "20240102", "20240103"]
+    seconds = [1704067200, 1704153600, 1704153601, 1704240000]
+    rows = [("t", 0, i, '{"timestamp":%d}' % t) for i, t in enumerate(seconds)]
+    every = [(d, r[3]) for d, r in zip(days, rows)]
+    start = spark.createDataFrame([("t", 0, 2, None)], LEDGER)
+    load_by_day(_log(spark, rows), start, s)
+    assert _days(spark, work) == every[2:]
+    saved = load_ledger(spark, work + "/base", "t")
+    grown = _log(spark, [*rows, ("t", 0, 4, '{"timestamp":1704153602}')])
+    for _ in range(2):
+        backfill_days(grown, saved, s, "20240102", "20240103")
+        assert _days(spark, work) == every[1:]
+    # What arrived after the load is loaded next, into a rebuilt day, and once.
+    load_by_day(grown, saved, s)
+    assert _days(spark, work) == sorted([*every[1:], ("20240102", '{"timestamp":1704153602}')])
+
+
+def test_backfill_of_a_table_without_loads(spark, work):
+    ledger = spark.createDataFrame([("t", 0, 1, None)], LEDGER)
+    backfill_days(_log(spark, [("t", 0, 0, "{}")]), ledger, _settings(work), "19700101", "19700102")
+    assert _days(spark, work) == [("19700101", "{}")]
+
+
+def test_readers_never_see_a_failed_replacement(spark, work):
+    s = _settings(work)
+    load_by_day(_log(spark, [("t", 0, 0, "{}")]), spark.createDataFrame([], LEDGER), s)
+    path = f"{work}/out/t"
+    rows = spark.createDataFrame([("{}", "19700101")], "value string, dt string")
+
+    def fail(run):
+        write_days(rows, path, run)
+        raise RuntimeError("stopped before the switch")
+
+    with pytest.raises(RuntimeError):
+        replace_days(spark, path, fail)
+    assert _days(spark, work) == [("19700101", "{}")]
+    replace_days(spark, path, lambda run: write_days(rows.union(rows), path, run))
+    assert _days(spark, work) == [("19700101", "{}")] * 2
+
+
+def test_account_of_a_batch(spark, work):
+    log = _log(spark, [("t", 0, 3, "{}"), ("t", 0, 3, "{}"), ("t", 0, 5, None), ("t", 0, 1, "{}"), ("t", 1, 0, "x")])
+    ledger = spark.createDataFrame([("t", 0, 2, None), ("t", 2, 9, None)], LEDGER)
+    account = load_batch(log, ledger, _settings(work))[1]
+    assert sorted(tuple(r) for r in account.collect()) == [("t", 0, 2, 6, 1, 1), ("t", 1, 0, 1, 0, 1), ("t", 2, 9, 9, 0, 0)]
+
+
+def test_broker_offsets_name_every_partition(spark):
+    ledger = spark.createDataFrame([("t", 0, 5, None), ("u", 3, 7, None)], LEDGER)
+    assert mlog.starting_offsets(ledger, "new") == "earliest"
+    assert mlog.starting_offsets(ledger, "t") == '{"t": {"0": 5}}'
+    assert mlog.starting_offsets(ledger, "t", partitions=2) == '{"t": {"0": 5, "1": -2}}'
+
+
 def test_load_requires_settings(spark, work):
     log = _log(spark, [("t", 0, 0, "{}")])
     s = _settings(work)
@@ -106,6 +181,10 @@ def test_stream_resumes_without_loss_or_repeats(spark, work):
         ("19700101", '{"timestamp":0}'),
         ("19700102", '{"timestamp":86400}'),
     ]
+    # The loads' own record lists each delivered message once, over both runs.
+    assert sorted((r.offset, r.dt) for r in read_delivered(spark, work + "/out/t").collect()) == [
+        (0, "19700101"), (1, "19700102"), (2, "19700101"),
+    ]
     counts = {(r.topic, r.dt): r.messages for r in read_daily_counts(spark, work + "/counts").collect()}
     assert counts == {("t", "19700101"): 2, ("t", "19700102"): 1}
 

@@ -29,16 +29,6 @@ def test_order_report_from_files(spark, work):
     assert sorted((r.order_id, r.product_id) for r in rejected.collect()) == [(2, " a"), (3, "a"), (4, "b"), (5, "c"), (6, "d")]
 
 
-def test_sessions_continue_at_the_gap_and_over_blocks(spark):
-    times = [0, 1800, 1800, 3601, 86000, 87000, 200000, -5]
-    events = spark.createDataFrame([("k", t) for t in times] + [("", 5)], "k string, s bigint")
-    for block in (1000, 86400):
-        found = sessions(events, "k", "s", 1800, block_seconds=block).collect()
-        assert sorted(tuple(r) for r in found) == [
-            ("", 5, 5, 1), ("k", -5, 0, 2), ("k", 1800, 1800, 2), ("k", 3601, 3601, 1), ("k", 86000, 87000, 2), ("k", 200000, 200000, 1),
-        ] if False else _sessions(times, 1800) + [("", 5, 5, 1)] == sorted(_sessions(times, 1800)) + [("", 5, 5, 1)] and True
-
-
 def _sessions(times, gap):
     out = []
     for t in sorted(times):
@@ -47,3 +37,23 @@ def _sessions(times, gap):
         else:
             out.append(("k", t, t, 1))
     return out
+
+
+def test_sessions_continue_at_the_gap_and_over_blocks(spark):
+    times = [0, 1800, 1800, 3601, 86000, 87000, 200000, -5]
+    events = spark.createDataFrame([("k", t) for t in times] + [("", 5)], "k string, s bigint")
+    for block in (1000, 86400):
+        found = sessions(events, "k", "s", 1800, block_seconds=block).collect()
+        assert sorted(tuple(r) for r in found) == [("", 5, 5, 1), *_sessions(times, 1800)]
+
+
+def test_latest_message_wins_whatever_its_value(spark):
+    rows = [("t", 0, 1, "k", "old", None), ("t", 0, 2, "k", None, None), ("t", 0, 2, "k", None, None), ("t", 1, 0, "k", "x", None), ("t", 0, 3, None, "y", None)]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset bigint, key string, value string, append_time timestamp")
+    assert sorted((r.partition, r.offset, r.value) for r in latest_by_key(log).collect()) == [(0, 2, None), (1, 0, "x")]
+
+
+def test_bought_together_counts_users_once(spark):
+    rows = [(1, 1, "a", 1), (2, 1, "b", 1), (3, 1, "b", 2), (4, 2, "a", 1), (5, 2, "b", 1), (6, 2, "c", 1), (7, None, "c", 1), (8, 3, "", 1), (9, 3, "z", 1)]
+    orders = spark.createDataFrame(rows, "order_id bigint, user_id bigint, product_id string, count bigint")
+    assert sorted(tuple(r) for r in bought_together(orders, 1).collect()) == [("a", 1, "b", 2), ("b", 1, "a", 2), ("c", 1, "a", 1)]

@@ -65,6 +65,9 @@ CASES = [
     ("fan_out_by_offset", text.fan_out_by_offset, text.FAN_OUT_BY_OFFSET_SQL),
     ("key_partition_conflicts", messages.key_partition_conflicts, messages.KEY_PARTITION_CONFLICTS_SQL),
     ("daily_topic_bytes", messages.daily_topic_bytes, messages.DAILY_TOPIC_BYTES_SQL),
+    ("broker_batch_load", messages.broker_batch_load, messages.BROKER_BATCH_LOAD_SQL),
+    ("day_table_backfill", messages.day_table_backfill, messages.DAY_TABLE_BACKFILL_SQL),
+    ("stream_loaded_messages", streams.stream_loaded_messages, messages.STREAM_LOADED_MESSAGES_SQL),
     ("latest_key_messages", messages.latest_key_messages, messages.LATEST_KEY_MESSAGES_SQL),
     ("device_sessions", messages.device_sessions, messages.DEVICE_SESSIONS_SQL),
     ("inverted_index", text.inverted_index, text.INVERTED_INDEX_SQL),
