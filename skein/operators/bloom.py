@@ -1,30 +1,28 @@
 """Bloom filters built and probed as distributed DataFrame jobs.
 
-A filter of ``m`` bits and ``k`` hashes is stored as a table of 64-bit words
-``(word, bits)``; word ``w`` holds bits ``64*w`` to ``64*w + 63``, and words
-with no bit set are omitted. Bit positions of a value ``x`` are
-``pmod(xxhash64(x, i), m)`` for ``i`` in ``0..k-1`` (hash name
-``xxhash64``). Building is an aggregation (``bit_or`` per word), so any
-number of members can be added in parallel.
-
-Probing broadcasts the filter as one array when ``m`` is at most
-``broadcast_max_bits`` (a bound known before anything is shipped); larger
-filters are probed with a join on the distinct probe keys, and rows are kept
-with a semi-join, so repeated rows survive.
+A filter of ``m`` bits and ``k`` hashes is cut into blocks of about ``BLOCK_BITS``
+bits; one hash (``xxhash64``) chooses a value's block and ``k`` others its bits there.
+The saved table has one row ``(block, words)`` for each block with a member. Building is
+an aggregation (``bit_or`` per 64-bit word), so any number of members can be added in
+parallel. Probing is a join on the block number at every size; Spark broadcasts the
+filter or shuffles it by its measured size.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HASH_NAME = "xxhash64"
 
-# Largest filter, in bits, probed by broadcasting it whole (16 MiB).
-BROADCAST_MAX_BITS = 1 << 27
+# Wide enough that members spread evenly over blocks, which keeps the false-positive rate.
+BLOCK_BITS = 4096
+WORD_BITS = 64
 
 
 def bloom_size(expected: int, fpp: float) -> tuple[int, int]:
@@ -41,12 +39,23 @@ def bloom_size(expected: int, fpp: float) -> tuple[int, int]:
     return m, k
 
 
-def bit_positions(col, m: int, k: int) -> Column:
-    """Array of the ``k`` bit positions of ``col`` in a filter of ``m`` bits."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.pmod(F.xxhash64(c, i), F.lit(m))
-    )
+def _blocks(m: int) -> tuple[int, int]:
+    """``(blocks, bits in each)`` of a filter of ``m`` bits."""
+    blocks = max(1, round(m / BLOCK_BITS))
+    return blocks, m // blocks
+
+
+def _places(col: str, m: int, k: int) -> tuple[Column, list[Column]]:
+    """The block of ``col`` and its ``k`` bit positions there."""
+    blocks, width = _blocks(m)
+    c = F.col(col)
+    return F.pmod(F.xxhash64(c, F.lit(k)), F.lit(blocks)), [
+        F.pmod(F.xxhash64(c, F.lit(i)), F.lit(width)).cast("int") for i in range(k)
+    ]
+
+
+def _word(position: Column) -> Column:
+    return F.shiftright(position, 6)
 
 
 @dataclass
@@ -55,13 +64,13 @@ class BloomFilter:
     k: int
     expected: int
     fpp: float
-    bits: DataFrame
+    blocks: DataFrame
     hash_name: str = HASH_NAME
 
     def save(self, path: str) -> None:
-        """Save the words as Parquet under ``path/bits`` and the sizing under ``path/meta``."""
-        self.bits.write.parquet(f"{path}/bits")
-        spark = self.bits.sparkSession
+        """Save the blocks as Parquet under ``path/blocks`` and the sizing under ``path/meta``."""
+        self.blocks.write.parquet(f"{path}/blocks")
+        spark = self.blocks.sparkSession
         spark.createDataFrame(
             [(self.m, self.k, self.expected, self.fpp, self.hash_name)],
             "m bigint, k int, expected bigint, fpp double, hash string",
@@ -72,55 +81,34 @@ class BloomFilter:
         meta = spark.read.schema(
             "m bigint, k int, expected bigint, fpp double, hash string"
         ).json(f"{path}/meta").first()
-        bits = spark.read.schema("word bigint, bits bigint").parquet(f"{path}/bits")
-        return BloomFilter(meta["m"], meta["k"], meta["expected"], meta["fpp"], bits, meta["hash"])
+        blocks = spark.read.schema("block bigint, words array<bigint>").parquet(f"{path}/blocks")
+        return BloomFilter(meta["m"], meta["k"], meta["expected"], meta["fpp"], blocks, meta["hash"])
 
 
 def bloom_build(df: DataFrame, col: str, expected: int, fpp: float = 0.01) -> BloomFilter:
     """Fill a filter sized for ``expected`` members with every non-NULL value of ``col``."""
     m, k = bloom_size(expected, fpp)
-    pos = df.where(F.col(col).isNotNull()).select(F.explode(bit_positions(col, m, k)).alias("p"))
-    bits = pos.groupBy((F.col("p") / 64).cast("bigint").alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(p % 64 as int))")).alias("bits")
+    block, positions = _places(col, m, k)
+    bits = df.where(F.col(col).isNotNull()).select(block.alias("block"), F.explode(F.array(*positions)).alias("_p"))
+    words = bits.groupBy("block", _word(F.col("_p")).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, _p % 64)")).alias("_bits")
     )
-    return BloomFilter(m, k, int(expected), float(fpp), bits)
-
-
-def _dense_words(bloom: BloomFilter) -> DataFrame:
-    spark = bloom.bits.sparkSession
-    n_words = (bloom.m + 63) // 64
-    dense = spark.range(n_words).join(bloom.bits, F.col("id") == F.col("word"), "left")
-    return dense.agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct(F.col("id"), F.coalesce("bits", F.lit(0).cast("bigint")).alias("b")))),
-            lambda s: s.getField("b"),
-        ).alias("_bloom_words")
+    last = (_blocks(m)[1] - 1) // WORD_BITS
+    filled = words.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_words"))
+    dense = F.transform(
+        F.sequence(F.lit(0), F.lit(last)),
+        lambda w: F.coalesce(F.try_element_at("_words", w), F.lit(0).cast("bigint")),
     )
+    return BloomFilter(m, k, int(expected), float(fpp), filled.select("block", dense.alias("words")))
 
 
-def might_contain(
-    df: DataFrame, col: str, bloom: BloomFilter, broadcast_max_bits: int = BROADCAST_MAX_BITS
-) -> DataFrame:
+def might_contain(df: DataFrame, col: str, bloom: BloomFilter) -> DataFrame:
     """Rows of ``df`` whose ``col`` may be in the filter; NULL values are never kept.
 
     Members are always kept (no false negatives), with their repeats.
     """
-    present = df.where(F.col(col).isNotNull())
-    if bloom.m <= broadcast_max_bits:
-        words = F.broadcast(_dense_words(bloom))
-        test = F.forall(
-            bit_positions(col, bloom.m, bloom.k),
-            lambda p: F.getbit(F.get(F.col("_bloom_words"), (p / 64).cast("int")), (p % 64).cast("int"))
-            == 1,
-        )
-        return present.crossJoin(words).where(test).drop("_bloom_words")
-    keys = present.select(col).distinct()
-    probes = keys.select(col, F.explode(bit_positions(col, bloom.m, bloom.k)).alias("p")).withColumn(
-        "word", (F.col("p") / 64).cast("bigint")
-    )
-    hits = probes.join(bloom.bits, "word", "left").withColumn(
-        "is_set",
-        F.coalesce(F.getbit(F.col("bits"), (F.col("p") % 64).cast("int")) == 1, F.lit(False)),
-    )
-    maybe = hits.groupBy(col).agg(F.bool_and("is_set").alias("ok")).where("ok").select(col)
-    return present.join(maybe, col, "left_semi")
+    block, positions = _places(col, bloom.m, bloom.k)
+    blocks = bloom.blocks.select(F.col("block").alias("_block"), F.col("words").alias("_words"))
+    tests = [F.getbit(F.get("_words", _word(p)), p % WORD_BITS) == 1 for p in positions]
+    present = df.where(F.col(col).isNotNull()).withColumn("_block", block)
+    return present.join(blocks, "_block").where(reduce(and_, tests)).drop("_block", "_words")

@@ -190,22 +190,13 @@ def expand_copies(
     """Turn each row standing for ``count_col`` identical copies back into that many rows.
 
     The copies are numbered ``start_col .. start_col + count - 1`` in
-    ``out_col``. Rows with more than ``chunk`` copies are first cut into chunks
-    that are spread over tasks, so one hugely repeated row is not expanded by a
-    single task; ordinary rows expand where they are.
+    ``out_col``. Rows are first cut into chunks of at most ``chunk`` copies that are
+    spread over tasks, so one hugely repeated row is not expanded by a single task.
     """
-    small = df.where((F.col(count_col) >= 1) & (F.col(count_col) <= chunk)).withColumn(
-        out_col, F.explode(F.sequence(F.col(start_col), F.col(start_col) + F.col(count_col) - 1))
-    )
-    big = df.where(F.col(count_col) > chunk)
     n = num_partitions or default_parallelism(df.sparkSession)
-    pieces = big.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), ((F.col(count_col) - 1) / chunk).cast("bigint")))
-    ).withColumn("_from", F.col(start_col) + F.col("_chunk") * chunk)
-    pieces = pieces.withColumn(
-        "_to", F.least(F.col("_from") + chunk - 1, F.col(start_col) + F.col(count_col) - 1)
-    ).repartition(n, "_chunk", *[c for c in df.columns if c != count_col][:3])
-    expanded = pieces.withColumn(out_col, F.explode(F.sequence(F.col("_from"), F.col("_to")))).drop(
-        "_chunk", "_from", "_to"
-    )
-    return small.unionByName(expanded)
+    count, start = F.col(count_col), F.col(start_col)
+    first = F.sequence(start.cast("bigint"), (start + count - 1).cast("bigint"), F.lit(chunk).cast("bigint"))
+    pieces = df.where(count >= 1).withColumn("_from", F.explode(first))
+    pieces = pieces.withColumn("_to", F.least(F.col("_from") + chunk, start + count) - 1)
+    spread = pieces.repartition(n, "_from", *[c for c in df.columns if c != count_col][:3])
+    return spread.withColumn(out_col, F.explode(F.sequence("_from", "_to"))).drop("_from", "_to")

@@ -167,15 +167,24 @@ def test_bloom_size_rejects_bad_rates():
             bloom.bloom_size(10, bad)
 
 
-@pytest.mark.parametrize("broadcast_max_bits", [bloom.BROADCAST_MAX_BITS, 1])
-def test_bloom_no_false_negatives_and_low_false_positives(spark, broadcast_max_bits):
+@pytest.mark.parametrize("broadcast_bytes", ["10485760", "-1"])
+def test_bloom_no_false_negatives_and_low_false_positives(spark, broadcast_bytes):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    try:
+        _check_bloom(spark)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _check_bloom(spark):
     members = spark.createDataFrame([(f"dev-{i:09d}",) for i in range(0, 4000, 2)] + [("",), ("x ",)], "k string")
     f = bloom.bloom_build(members, "k", members.count(), 0.01)
     probe = spark.createDataFrame(
         [(f"dev-{i:09d}",) for i in range(4000)] + [("",), ("x ",), ("x",), (None,), ("dev-000000000",)], "k string"
     )
-    kept = {r.k for r in bloom.might_contain(probe, "k", f, broadcast_max_bits).collect()}
-    kept_rows = bloom.might_contain(probe, "k", f, broadcast_max_bits).count()
+    kept = {r.k for r in bloom.might_contain(probe, "k", f).collect()}
+    kept_rows = bloom.might_contain(probe, "k", f).count()
     member_set = {f"dev-{i:09d}" for i in range(0, 4000, 2)} | {"", "x "}
     assert member_set <= kept
     assert None not in kept
