@@ -20,6 +20,8 @@ from skein.llm.common import in_batches
 
 #: Characters that are searched at a time; longer texts are searched in overlapping parts.
 PART = 1 << 20
+#: Ends each text where several are searched as one; no character has this code.
+_BREAK = np.uint32(0xFFFFFFFF)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,7 +70,10 @@ class PassageFinder:
         self.reach = int((size + self.budget).max()) if len(size) else 0
 
     def find(self, codes: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """``(item, start, end, edits)`` of each region of ``codes`` within a passage's budget."""
+        """``(item, start, end, edits)`` of each region of ``codes`` within a passage's budget.
+
+        ``codes`` may hold several texts with a break after each; no region crosses one.
+        """
         grams = _qgrams(codes, self.q)
         spots = np.flatnonzero(self.known[grams >> np.uint64(44)])
         if not len(spots) or not len(self.grams):
@@ -91,13 +96,19 @@ class PassageFinder:
         nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         posting = np.repeat(self.first[place], times) + nth
         item, diagonal = self.item[posting], np.repeat(spots, times) - self.at[posting]
+        breaks = np.append(np.flatnonzero(codes == _BREAK), len(codes))
+        text = np.repeat(np.searchsorted(breaks, spots), times)
         width = 2 * self.budget[item] + 1
         found = []
         for shift in (0, 1):
             band = (diagonal + self.reach + shift * width) // (2 * width)
-            key, count = np.unique(item * (1 << 40) + band, return_counts=True)
+            key, nth = np.unique(item * (1 << 40) + band, return_inverse=True)
+            in_text, count = np.unique(nth * len(breaks) + text, return_counts=True)
+            key, last = key[in_text // len(breaks)], in_text % len(breaks)
             full = count >= self.bound[key >> 40]
-            found.append(np.stack([key[full] >> 40, key[full] % (1 << 40), np.full(full.sum(), shift)], axis=1))
+            key, last = key[full], last[full]
+            first = np.where(last > 0, breaks[last - 1] + 1, 0)
+            found.append(np.stack([key >> 40, key % (1 << 40), np.full(len(key), shift), first, breaks[last]], axis=1))
         bands = np.concatenate(found)
         return self._verified(codes, bands) if len(bands) else []
 
@@ -105,33 +116,36 @@ class PassageFinder:
         """Align each band's passage to the text, all bands at once, one character a step.
 
         A cell holds the edits so far, then where the region starts; the smaller
-        of two cells is the better alignment.
+        of two cells is the better alignment. Cells outside the band's text are closed.
         """
         out: dict[tuple[int, int], tuple[int, int]] = {}
         for part in np.array_split(bands, -(-len(bands) // 256)):
-            item, band, shift = part.T
+            item, band, shift, first, last = part.T
             width = 2 * self.budget[item] + 1
             low = band * 2 * width - shift * width - self.reach
             columns = np.arange(int((2 * width).max()))
             edit = np.int64(1) << 40
-            outside = columns[None, :] >= (2 * width)[:, None]
-            cells = np.where(outside, edit * (1 << 20), np.maximum(low[:, None] + columns, 0))
+            beyond = columns[None, :] >= (2 * width)[:, None]
+            at = low[:, None] + columns
+            outside = beyond | (at < first[:, None]) | (at > last[:, None])
+            cells = np.where(outside, edit * (1 << 20), at)
             longest = int(self.size[item].max())
             passage = np.zeros((len(part), longest), np.uint32)
             for i, x in enumerate(item):
                 passage[i, : self.size[x]] = self.texts[x]
             for step in range(longest):
-                at = low[:, None] + columns + step
-                char = np.where((at >= 0) & (at < len(codes)), codes[np.clip(at, 0, len(codes) - 1)], 0)
-                kept = cells + edit * (char != passage[:, step : step + 1])
+                kept = cells + edit * (codes[np.clip(at, 0, len(codes) - 1)] != passage[:, step : step + 1])
                 skipped = np.concatenate([cells[:, 1:], np.full((len(part), 1), edit * (1 << 20))], axis=1) + edit
                 cells = np.minimum(kept, skipped)
+                at += 1
+                outside = beyond | (at < first[:, None]) | (at > last[:, None])
+                cells = np.where(outside, edit * (1 << 20), cells)
                 cells = np.minimum.accumulate(cells - edit * columns, axis=1) + edit * columns
                 cells = np.where(outside, edit * (1 << 20), cells)
                 for i in np.flatnonzero(self.size[item] == step + 1):
                     j = int(cells[i].argmin())
                     edits, start = int(cells[i, j] >> 40), int(cells[i, j] % edit)
-                    end = min(int(low[i]) + j + step + 1, len(codes))
+                    end = int(at[i, j])
                     if edits <= self.budget[item[i]] and (int(item[i]), start) not in out:
                         out[int(item[i]), start] = (end, edits)
         return [(i, start, end, edits) for (i, start), (end, edits) in sorted(out.items())]
@@ -192,7 +206,7 @@ def _search(items: list[tuple], names: list[str], q: int, edit_rate: float):
             for key, text in zip(batch.iloc[:, 0], batch.iloc[:, 1], strict=True):
                 codes = _codes(text)
                 for offset in range(0, max(len(codes), 1), PART):
-                    part = np.append(codes[offset : offset + PART + finder.reach], np.uint32(0))
+                    part = np.append(codes[offset : offset + PART + finder.reach], _BREAK)
                     waiting.append((key, size, offset, part))
                     size += len(part)
                     if size >= PART:

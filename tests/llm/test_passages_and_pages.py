@@ -48,6 +48,16 @@ def test_edit_distance_matches_brute_force():
     assert [f[3] for f in found] == [row.min()] == [2]
 
 
+def test_regions_stay_in_their_document(spark):
+    passage = _words(30)
+    texts = [_words(50), passage[2:] + " " + _words(50), _words(20) + " " + passage[:90], passage[90:] + " " + _words(20), ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    rows = decontaminate.benchmark_passages(docs, benchmark).collect()
+    assert [(r.doc_id, r.start, r.edits) for r in rows] == [(1, 0, 2)]
+    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {0, 2, 3, 4}
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul></nav>
 <div class="ad">Buy this fine thing now for very little money today.</div>
