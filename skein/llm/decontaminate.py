@@ -35,6 +35,13 @@ def _codes(text: str) -> np.ndarray:
     return codes
 
 
+def _joined(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes with each run of spaces made one, and the place each had before."""
+    space = codes == 32
+    places = np.flatnonzero(~(space & np.append(False, space[:-1])))
+    return codes[places], places
+
+
 def _qgrams(codes: np.ndarray, q: int) -> np.ndarray:
     """A 64-bit hash of each run of ``q`` codes."""
     n = len(codes) - q + 1
@@ -52,7 +59,8 @@ class PassageFinder:
 
     def __init__(self, items: list[tuple], q: int, edit_rate: float):
         self.q = q
-        codes = [(key, _codes(text)) for key, text in items if text and len(text) >= q]
+        codes = [(key, _joined(_codes(text.strip()))[0]) for key, text in items if text]
+        codes = [(key, c) for key, c in codes if len(c) >= q]
         self.keys, self.texts = [k for k, _ in codes], [c for _, c in codes]
         size = np.array([len(c) for c in self.texts], np.int64)
         # As many edits as the rate gives, but so few that the bound stays at one q-gram or more.
@@ -157,16 +165,16 @@ def benchmark_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
-    q: int = 10,
-    edit_rate: float = 0.08,
+    q: int = 8,
+    edit_rate: float = 0.1,
     slice_chars: int = 4_000_000,
 ) -> DataFrame:
     """``(id, item, start, end, edits)``: where documents contain benchmark texts.
 
     A region counts if it is within ``edit_rate`` edits a character of the whole
-    benchmark text, letter case and kinds of white space aside. ``start`` and
-    ``end`` are code points. Null texts and benchmark texts of under ``q``
-    characters take no part. The benchmark is held in memory in slices of about
+    benchmark text, letter case and the kind and amount of white space aside.
+    ``start`` and ``end`` are code points of the text as it is. Null texts and
+    benchmark texts of under ``q`` characters take no part. The benchmark is held in memory in slices of about
     ``slice_chars`` characters; a larger one takes a pass over the documents for
     each slice.
     """
@@ -189,7 +197,7 @@ def _search(items: list[tuple], names: list[str], q: int, edit_rate: float):
         finder = PassageFinder(items, q, edit_rate)
         for batch in batches:
             rows: list[tuple] = []
-            waiting: list[tuple] = []  # (id, offset in the joined codes, offset in the text, codes)
+            waiting: list[tuple] = []  # (id, offset in the codes searched together, places in the text, codes)
             size = 0
 
             def flush() -> None:
@@ -197,17 +205,17 @@ def _search(items: list[tuple], names: list[str], q: int, edit_rate: float):
                 if waiting:
                     starts = np.array([w[1] for w in waiting])
                     for item, start, end, edits in finder.find(np.concatenate([w[3] for w in waiting])):
-                        key, at, offset, codes = waiting[int(np.searchsorted(starts, start, "right")) - 1]
-                        end = min(end - at, len(codes) - 1) + offset
-                        rows.append((key, finder.keys[item], start - at + offset, end, edits))
+                        key, at, places, _ = waiting[int(np.searchsorted(starts, start, "right")) - 1]
+                        rows.append((key, finder.keys[item], places[start - at], places[end - at - 1] + 1, edits))
                 waiting.clear()
                 size = 0
 
             for key, text in zip(batch.iloc[:, 0], batch.iloc[:, 1], strict=True):
-                codes = _codes(text)
+                codes, places = _joined(_codes(text))
                 for offset in range(0, max(len(codes), 1), PART):
-                    part = np.append(codes[offset : offset + PART + finder.reach], _BREAK)
-                    waiting.append((key, size, offset, part))
+                    here = slice(offset, offset + PART + finder.reach)
+                    part = np.append(codes[here], _BREAK)
+                    waiting.append((key, size, places[here], part))
                     size += len(part)
                     if size >= PART:
                         flush()

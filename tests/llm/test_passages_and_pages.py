@@ -58,6 +58,16 @@ def test_regions_stay_in_their_document(spark):
     assert {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {0, 2, 3, 4}
 
 
+def test_amount_of_white_space_is_no_edit(spark):
+    passage = _words(30)
+    texts = ["  \n\n" + passage.replace(" ", "\n    ") + "  end", passage, _words(9) + "   " + passage.replace(" ", "  ")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, passage), (2, passage.replace(" ", " \t") + "\n")], "item_id long, text string")
+    rows = decontaminate.benchmark_passages(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in rows) == [(d, i, 0) for d in range(3) for i in (1, 2)]
+    assert all(texts[r.doc_id][r.start : r.end].split() == passage.split() for r in rows)
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul></nav>
 <div class="ad">Buy this fine thing now for very little money today.</div>
