@@ -21,7 +21,7 @@ from skein.llm.common import in_batches
 #: Markup, scripts and comments; what is between two matches is text.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(script|style|template|noscript|svg|head|title|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"|<(?!svg\b[^>]*/>)(script|style|template|noscript|svg|title|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)/?>"
     r"|<[a-z/!?][^>]*(?:>|$)",
     re.IGNORECASE | re.DOTALL,

@@ -81,3 +81,12 @@ def test_main_text(spark):
     out = dict(html_text.extract_text(spark.createDataFrame(pages, "page_id long, html string")).collect())
     assert out[1] == "A title\n\nFirst bold & plain text, with a few more words in it.\n\nShort."
     assert (out[2], out[3], out[4], out[5], out[7]) == ("", "", "just text", "Unclosed markup", "")
+
+
+def test_unclosed_head_and_empty_svg_hide_no_text(spark):
+    pages = [
+        (1, "<html><head><title>T</title><body><article><p>The text.</p></article>"),
+        (2, '<article><p>Before.</p><svg class="i"/><p>After.</p><svg><text>x</text></svg><p>End.</p></article>'),
+    ]
+    out = dict(html_text.extract_text(spark.createDataFrame(pages, "page_id long, html string")).collect())
+    assert out == {1: "The text.", 2: "Before.\n\nAfter.\n\nEnd."}
