@@ -54,6 +54,22 @@ EXAMPLES = [
     (25, 0.6, 30, 0.0, 35, 0.1, 1, 1), (40, 0.7, 6, 0.9, 9, 1.0, 0, 0), (28, 0.0, 0, 0.0, 0, 0.0, 0, 1),
     (4, 0.0, 0, 0.0, 0, 0.0, 0, 1), (3, 0.0, 0, 0.0, 20, 0.0, 0, 1), (18, 0.0, 28, 0.0, 22, 0.0, 0, 1),
     (1, 0.0, 1, 1.0, 30, 0.0, 1, 1), (5, 0.0, 0, 0.0, 6, 0.0, -1, 0), (2, 1.0, 5, 0.0, 2, 1.0, 1, 1),
+    # Pages that don't mark their content: menus, short paragraphs, long comments and footers.
+    (9, 0.0, 0, 0.0, 45, 0.0, 0, 1), (45, 0.0, 9, 0.0, 73, 0.0, 0, 1), (73, 0.0, 45, 0.0, 58, 0.0, 0, 1),
+    (58, 0.0, 73, 0.0, 38, 0.0, 0, 1), (38, 0.0, 58, 0.0, 33, 0.18, 0, 1), (33, 0.18, 38, 0.0, 72, 0.19, 0, 1),
+    (72, 0.19, 33, 0.18, 43, 0.0, 0, 1), (43, 0.0, 72, 0.19, 61, 0.0, 0, 1), (61, 0.0, 43, 0.0, 58, 0.0, -1, 0),
+    (58, 0.0, 61, 0.0, 0, 0.0, -1, 0), (3, 1.0, 0, 0.0, 1, 1.0, 0, 0), (1, 1.0, 3, 1.0, 13, 0.15, 0, 0),
+    (13, 0.15, 1, 1.0, 44, 0.0, 0, 1), (44, 0.0, 13, 0.15, 80, 0.0, 0, 1), (80, 0.0, 44, 0.0, 12, 0.0, 0, 1),
+    (12, 0.0, 80, 0.0, 9, 0.0, 0, 1), (9, 0.0, 12, 0.0, 37, 0.0, 0, 1), (37, 0.0, 9, 0.0, 0, 0.0, 0, 1),
+    (6, 0.0, 0, 0.0, 41, 0.0, 0, 1), (41, 0.0, 6, 0.0, 120, 0.0, 0, 1), (120, 0.0, 41, 0.0, 0, 0.0, 0, 1),
+    (2, 1.0, 0, 0.0, 3, 1.0, 0, 0), (3, 1.0, 2, 1.0, 4, 1.0, 0, 0), (4, 1.0, 3, 1.0, 1, 1.0, 0, 0),
+    (1, 1.0, 4, 1.0, 1, 1.0, 0, 0), (1, 1.0, 1, 1.0, 4, 1.0, 0, 0), (4, 1.0, 1, 1.0, 4, 0.0, 0, 0),
+    (4, 0.0, 4, 1.0, 42, 0.19, 0, 1), (42, 0.19, 4, 0.0, 13, 0.0, 0, 1), (13, 0.0, 42, 0.19, 47, 0.0, 0, 1),
+    (47, 0.0, 13, 0.0, 40, 0.0, 0, 1), (40, 0.0, 47, 0.0, 95, 0.2, 0, 1), (95, 0.2, 40, 0.0, 39, 0.0, 0, 1),
+    (39, 0.0, 95, 0.2, 8, 0.12, 0, 1), (8, 0.12, 39, 0.0, 6, 1.0, 0, 1), (6, 1.0, 8, 0.12, 8, 1.0, 0, 0),
+    (8, 1.0, 6, 1.0, 8, 1.0, 0, 0), (8, 1.0, 8, 1.0, 7, 1.0, 0, 0), (7, 1.0, 8, 1.0, 8, 1.0, 0, 0),
+    (8, 1.0, 7, 1.0, 138, 0.0, 0, 0), (138, 0.0, 8, 1.0, 130, 0.0, -1, 0), (130, 0.0, 138, 0.0, 34, 0.0, -1, 0),
+    (34, 0.0, 130, 0.0, 73, 0.0, -1, 0), (73, 0.0, 34, 0.0, 0, 0.0, -1, 0),
 ]
 
 

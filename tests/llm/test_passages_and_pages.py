@@ -90,3 +90,23 @@ def test_unclosed_head_and_empty_svg_hide_no_text(spark):
     ]
     out = dict(html_text.extract_text(spark.createDataFrame(pages, "page_id long, html string")).collect())
     assert out == {1: "The text.", 2: "Before.\n\nAfter.\n\nEnd."}
+
+
+def test_pages_that_do_not_mark_their_content(spark):
+    menu = "<ul><li><a href='/a'>Home</a></li><li><a href='/b'>All the news</a></li></ul>"
+    short, long, remark = _words(12), _words(60), _words(80)
+    page = (
+        f"<body>{menu}<p>{long}</p><p>{short}</p><p>{short}</p><p>{long}</p>{menu}"
+        f"<div class='comments'><p>{remark}</p><p>Yes.</p></div><footer>{remark}</footer></body>"
+    )
+    pages = [(1, page), (2, f"{menu}<p>{long}</p><p>{short}</p>")]
+    out = dict(html_text.extract_text(spark.createDataFrame(pages, "page_id long, html string")).collect())
+    assert out == {1: "\n\n".join([long, short, short, long]), 2: f"{long}\n\n{short}"}
+
+
+def test_tree_uses_link_density():
+    def features(tree):
+        return {tree[0]} | features(tree[2]) | features(tree[3]) if isinstance(tree, tuple) else set()
+
+    rows = np.array(html_text.EXAMPLES, float)
+    assert 1 in features(html_text.train_tree(rows[:, :-1], rows[:, -1]))
