@@ -195,18 +195,16 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     )
 
 
-def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
-) -> DataFrame:
-    """``(id, fingerprint, component_id)`` of every document.
+def _groups(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """``(id, fingerprint, first)`` of every document; ``first`` names its group and is never null.
 
-    Documents are linked if their fingerprints differ in at most ``max_bits``
-    bits; ``component_id`` is the smallest id that links reach, a document's own
-    if it has none. Null and empty texts have fingerprint 0 and are linked like
-    any other. Rows that repeat an id are all returned; other columns are not.
+    It is ``(unnamed, id, fingerprint)`` of the group's smallest id, or of its
+    smallest fingerprint if no document of the group has an id.
     """
     found = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    prints = stored(found.groupBy("fingerprint").agg(F.min(id_col).alias("first")), "distinct-fingerprints")
+    least = found.groupBy("fingerprint").agg(F.min(id_col).alias("id"))
+    first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "fingerprint")
+    prints = stored(least.select("fingerprint", first.alias("first")), "distinct-fingerprints")
     names = prints.select(F.col("fingerprint").alias("a"), F.col("first"))
     links = (
         linked_fingerprints(prints, max_bits)
@@ -216,13 +214,45 @@ def near_duplicates(
     )
     components = connected_components(links).withColumnRenamed("node", "first")
     named = prints.join(components, "first", "left").select(
-        "fingerprint", F.coalesce("component", "first").alias("component_id")
+        "fingerprint", F.coalesce("component", "first").alias("first")
     )
-    return found.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return found.join(named, "fingerprint").select(id_col, "fingerprint", "first")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, with all its columns."""
-    groups = near_duplicates(docs, id_col, text_col, **options)
-    firsts = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(firsts, id_col, "left_semi")
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
+) -> DataFrame:
+    """``(id, fingerprint, component_id)`` of every document.
+
+    Documents are linked if their fingerprints differ in at most ``max_bits``
+    bits; ``component_id`` is the smallest id that links reach, a document's own
+    if it has none. Null and empty texts have fingerprint 0 and are linked like
+    any other. Rows that repeat an id are all returned; other columns are not.
+    Documents without an id are linked too; a group of only such has a null
+    ``component_id``.
+    """
+    groups = _groups(docs, id_col, text_col, shingle_words, max_bits)
+    return groups.select(id_col, "fingerprint", F.col("first.id").alias("component_id"))
+
+
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
+) -> DataFrame:
+    """The document with the smallest id of each group of near-duplicates, with all its columns.
+
+    Of a group in which no document has an id, one document is kept.
+    """
+    groups = _groups(docs, id_col, text_col, shingle_words, max_bits)
+    firsts = groups.where(F.col(id_col) == F.col("first.id")).select(id_col).distinct()
+    kept = docs.join(firsts, id_col, "left_semi")
+
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
+
+    alone = groups.where("first.unnamed and first.fingerprint = fingerprint").select(F.col("fingerprint").alias("p")).distinct()
+    unnamed = docs.where(F.col(id_col).isNull()).select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.pandas_udf(of, "long")(F.col(text_col)).alias("p")
+    )
+    single = unnamed.join(alone, "p", "left_semi").groupBy("p").agg(F.min_by("row", F.coalesce(F.col("row")[text_col], F.lit(""))).alias("row"))
+    return kept.unionByName(single.select("row.*"))

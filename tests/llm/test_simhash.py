@@ -50,6 +50,16 @@ def test_documents_and_their_groups(spark):
     assert {r.doc_id for r in kept.collect()} == {r.component_id for r in rows.values()}
 
 
+def test_documents_without_an_id(spark):
+    shared, other = (" ".join(f"{w}{i}" for i in range(400)) for w in ("word", "term"))
+    rows = [(1, shared), (None, shared), (None, other), (None, other), (None, other + " more"), (None, None), (None, "unique")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()]
+    assert sorted(found, key=str) == sorted([(1, 1), (None, 1)] + [(None, None)] * 5, key=str)
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert len(kept) == 4 and {(r.doc_id, (r.text or "")[:5]) for r in kept} == {(1, "word0"), (None, "term0"), (None, ""), (None, "uniqu")}
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
