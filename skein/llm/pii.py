@@ -2,7 +2,7 @@
 
 Patterns with checks find e-mail addresses, IP addresses, card and phone numbers;
 these spans always stand. Wider patterns propose more spans, which may overlap
-them: long tokens and digit groups. Small boosted trees judge those by their
+them: long tokens, shorter ones after words such as password, and digit groups. Small boosted trees judge those by their
 format and by the words before them, and a threshold calibrated on labelled
 examples selects what is added.
 
@@ -26,10 +26,14 @@ CHECKED = {
     "card": r"[0-9](?:[ -]?[0-9]){13,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Kinds of proposed spans.
+#: Kinds of proposed spans. A secret is a long token, or a shorter one right after a
+#: word that announces it. A number may start with a bracket and have up to four
+#: separators between its digits; it ends before a group of digits that runs into letters.
 PROPOSED = {
-    "secret": r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,}+",
-    "number": r"(?<![A-Za-z0-9])[0-9](?:[ ().-]?[0-9]){6,}+(?![A-Za-z0-9])",
+    "secret": r"(?<=[\s=:\"'])(?<=(?i:passw(?:or)?d|passphrase|pwd|key|token|secret|credentials?)[\"']?\s{0,2}(?:[=:]|is)?\s{0,2}[\"']?)"
+    r"[^\s\"'=:,;<>(){}\[\]][^\s\"',;<>(){}\[\]]{2,}(?<![.:?])"
+    r"|(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,}+",
+    "number": r"(?:\(|(?<![A-Za-z0-9]))[0-9](?:[0-9]|[ ().-]{1,4}+[0-9](?![0-9]*+[A-Za-z])){6,}+(?![A-Za-z0-9])",
 }
 ORDER = [*CHECKED, *PROPOSED]
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -45,6 +49,16 @@ EXAMPLES = [
     ("Authorization: Bearer ", "eyJhbGciOiJub25lIn0aXzEyMzQ1", 1),
     ("the access key ", "AKIDMADEUP1234567890", 1),
     ("credentials ", "f00dbabe12345678f00dbabe", 1),
+    ("password: ", "tiger7lamp", 1),
+    ('api_key = "', "q7Rw2nB8z4", 1),
+    ("pwd=", "Blue!42", 1),
+    ("secret is ", "m4ple-Syrup", 1),
+    ("password ", "required", 0),
+    ("password is ", "wrong", 0),
+    ("the key ", "question", 0),
+    ("key: ", "patience", 0),
+    ("a token ", "gesture", 0),
+    ("secret ", "well-kept", 0),
     ("see commit ", "3f9d2c1b7a6e5d4c3b2a19081726354433221100", 0),
     ("checksum ", "d41d8cd98f00b204e9800998ecf8427e", 0),
     ("of the ", "internationalization", 0),
@@ -63,6 +77,10 @@ EXAMPLES = [
     ("phone ", "555 0100 200", 1),
     ("call ", "(0) 555-010-0200", 1),
     ("mobile: ", "0555 0100 4321", 1),
+    ("phone ", "(555) 010-0200", 1),
+    ("call ", "555 - 010 - 0200", 1),
+    ("scores of ", "10 - 12 - 14 - 9", 0),
+    ("rows ", "1. 2. 3. 4. 5. 6. 7", 0),
     ("tel. ", "030 555 01234", 1),
     ("card ", "4000 1234 5678 9999", 1),
     ("was ", "9807915762804490", 0),

@@ -53,6 +53,22 @@ def test_secrets_are_added_and_plain_words_are_not(spark):
     assert [[s.kind for s in r.pii] for r in sorted(rows)] == [["secret"], []]
 
 
+def test_short_secrets_and_spaced_numbers_are_hidden_whole(spark):
+    # All of these are made up for the test.
+    texts = {
+        "password: hunter2pass.": "password: [SECRET].",
+        'api_key = "k9Zp4vQ1x7" end': 'api_key = "[SECRET]" end',
+        "call 212 - 555 - 0142 now": "call [NUMBER] now",
+        "Phone (212) 555-0142.": "Phone [NUMBER].",
+        "call 212-555-0142 3rd floor": "call [NUMBER] 3rd floor",
+        "call (0) 555-010-0200": "call [NUMBER]",
+        "The password is needed, the key point is clear.": "The password is needed, the key point is clear.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = dict(pii.redact(docs).collect())
+    assert [out[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_redaction(spark):
     texts = [(0, "Mail a@b.cd or call +1 (407) 555-7710."), (1, None), (2, ""), (3, "漢 1.1.1.1"), (4, "clean")]
     out = dict(pii.redact(spark.createDataFrame(texts, "doc_id long, text string")).collect())
