@@ -1,9 +1,10 @@
 """Toxicity by class-conditional Kneser-Ney models of characters.
 
 Two models, of toxic and of ordinary labelled documents, give each word a
-likelihood from its characters. Longer n-grams have counts of each class. Below
-them both models share continuation counts, the number of different characters
-an n-gram follows, so that rare and unseen words get sound likelihoods in both.
+likelihood from its characters. Longer n-grams have counts of each class, from
+all labelled documents. Below them both models share continuation counts, the
+number of different characters an n-gram follows in any document, so that rare
+and unseen words get sound likelihoods in both.
 A text is cut into runs of words; the two log-likelihoods are compared for each
 run and for the whole text, normalised by length, and a logistic fit on other
 labelled documents turns the differences into a probability.
@@ -12,6 +13,7 @@ labelled documents turns the differences into a probability.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +30,10 @@ DISCOUNT = 0.75
 RUN = 6
 #: Words whose scores a Python worker remembers.
 REMEMBERED = 400_000
+#: Different words that are counted before their n-grams are handed on.
+COUNTED = 200_000
+#: Classes of documents in counts: ordinary, toxic, the same two kept for calibration, and unlabelled.
+ORDINARY, TOXIC, HELD, UNLABELLED = 0, 1, 2, 4
 _MIX = 0x9E3779B97F4A7C15
 
 
@@ -51,37 +57,42 @@ def _ngrams(words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     return out, np.cumsum(first) - 1
 
 
-def count_ngrams(texts: list[str], toxic: np.ndarray) -> pd.DataFrame:
-    """Rows ``(gram, context, suffix, n, toxic, count)`` of the n-grams of some texts."""
+def count_ngrams(words: dict[str, int], kind: int) -> pd.DataFrame:
+    """Rows ``(gram, context, suffix, n, kind, count)`` of the n-grams of some words and their counts.
+
+    Unlabelled documents only give the n-grams that continuation counts need.
+    """
+    grams, word = _ngrams(list(words))
+    times = np.fromiter(words.values(), np.int64, len(words))[word]
     frames = []
-    for label in (0, 1):
-        words: dict[str, int] = {}
-        for text in (t for t, y in zip(texts, toxic, strict=True) if int(y) == label):
-            for w in text.lower().split():
-                words[w] = words.get(w, 0) + 1
-        if not words:
-            continue
-        grams, word = _ngrams(list(words))
-        times = np.fromiter(words.values(), np.int64, len(words))[word]
-        for n in range(LONGEST):
-            here = np.flatnonzero(grams[n][1:]) + 1
-            context = grams[n - 1][here - 1] if n else np.ones(len(here), np.uint64)
-            suffix = grams[n - 1][here] if n else np.zeros(len(here), np.uint64)
-            frame = pd.DataFrame(
-                {"gram": grams[n][here], "context": context, "suffix": suffix, "count": times[here]}
-            )
-            frames.append(
-                frame.groupby(["gram", "context", "suffix"], as_index=False)["count"].sum().assign(n=n + 1, toxic=label)
-            )
-    columns = ["gram", "context", "suffix", "n", "toxic", "count"]
-    return pd.concat(frames)[columns].astype("int64") if frames else pd.DataFrame(columns=columns).astype("int64")
+    for n in range(SHARED + 1 if kind == UNLABELLED else LONGEST):
+        here = np.flatnonzero(grams[n][1:]) + 1
+        context = grams[n - 1][here - 1] if n else np.ones(len(here), np.uint64)
+        suffix = grams[n - 1][here] if n else np.zeros(len(here), np.uint64)
+        frame = pd.DataFrame({"gram": grams[n][here], "context": context, "suffix": suffix, "count": times[here]})
+        frames.append(frame.groupby(["gram", "context", "suffix"], as_index=False)["count"].sum().assign(n=n + 1, kind=kind))
+    return pd.concat(frames)[["gram", "context", "suffix", "n", "kind", "count"]].astype("int64")
+
+
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The n-grams of batches of ``(text, kind)``, each word taken apart once for many documents."""
+    words: dict[int, Counter] = {}
+    for batch in batches:
+        for text, kind in zip(batch["text"], batch["kind"].tolist(), strict=True):
+            words.setdefault(kind, Counter()).update(text.lower().split())
+            if len(words[kind]) > COUNTED:
+                yield count_ngrams(words.pop(kind), kind)
+    for kind, counted in words.items():
+        if counted:
+            yield count_ngrams(counted, kind)
 
 
 class ToxicityModel:
     """Both classes' n-gram tables, and the weights that make a probability.
 
     ``counts`` has a row ``(gram, context, suffix, n, 0, 1)`` for each n-gram,
-    the last two its counts in ordinary and in toxic documents.
+    the last two its counts in ordinary and in toxic documents. Both are 0 for
+    n-grams that only unlabelled documents have.
     """
 
     def __init__(self, counts: pd.DataFrame):
@@ -190,42 +201,44 @@ def fit_toxicity(
     label_col: str = "toxic",
     per_class: int = 1500,
 ) -> ToxicityModel:
-    """Fit the models on about ``per_class`` labelled documents of each class.
+    """Fit the models on all labelled documents.
 
-    ``labels`` has the ids to learn from, with 1 for toxic and 0 for ordinary.
-    Two thirds of the documents are counted, the others fit the probability.
-    Without documents of both classes every score stays below one half.
+    ``labels`` has the ids to learn from, with 1 for toxic and 0 for ordinary;
+    documents without a label add to the shared continuation counts. The
+    probability is fitted on a third of about ``per_class`` labelled documents of
+    each class, scored by a model that doesn't count them. Without documents of
+    both classes every score stays below one half.
     """
-    chosen = sampled_by_class(labels.select(id_col, F.col(label_col).cast("int").alias("toxic")), id_col, "toxic", per_class)
+    known = labels.select(id_col, F.col(label_col).cast("int").alias("toxic")).where("toxic is not null")
+    part = F.crc32(F.col(id_col).cast("string").cast("binary")).bitwiseAND(F.lit(0xFFFF)) % 3
     # A bounded number of ids.
-    texts = (
-        docs.select(id_col, F.col(text_col).alias("text"))
-        .where("text is not null")
-        .join(F.broadcast(chosen), id_col)
-        .select("text", "toxic", (F.crc32(F.col(id_col).cast("string").cast("binary")).bitwiseAND(F.lit(0xFFFF)) % 3).alias("part"))
+    held = F.broadcast(sampled_by_class(known, id_col, "toxic", per_class).where(part == 0).distinct())
+    kinds = known.join(held.select(id_col, F.lit(HELD).alias("held")).distinct(), id_col, "left").select(
+        id_col, (F.col("toxic") + F.coalesce("held", F.lit(0))).alias("kind")
     )
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield count_ngrams(batch["text"].tolist(), batch["toxic"].to_numpy())
-
+    texts = docs.select(id_col, F.col(text_col).alias("text")).where("text is not null")
+    labelled = texts.join(kinds, id_col, "left").select("text", F.coalesce("kind", F.lit(UNLABELLED)).alias("kind"))
     counts = (
-        in_batches(
-            texts.where("part > 0"), count, "gram long, context long, suffix long, n int, toxic int, count long"
-        )
+        in_batches(labelled, _count, "gram long, context long, suffix long, n int, kind int, count long")
         .groupBy("gram", "context", "suffix", "n")
-        .agg(*[F.sum(F.when(F.col("toxic") == y, F.col("count")).otherwise(0)).alias(str(y)) for y in (0, 1)])
+        .agg(*[F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0)).alias(str(k)) for k in range(UNLABELLED)])
+        .toArrow()
+        .to_pandas()
     )
-    model = ToxicityModel(counts.toArrow().to_pandas())
+    names = ["gram", "context", "suffix", "n", str(ORDINARY), str(TOXIC)]
+    model = ToxicityModel(counts[names])
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"f": [list(model.features(t)) for t in batch["text"]], "toxic": batch["toxic"]})
 
-    rows = in_batches(texts.where("part = 0"), measure, "f array<double>, toxic int").collect()
+    rows = in_batches(texts.join(held, id_col).select("text", "toxic"), measure, "f array<double>, toxic int").collect()
+    for label in (ORDINARY, TOXIC):
+        counts[str(label)] += counts[str(label + HELD)]
+    whole = ToxicityModel(counts[names])
     if rows:
-        model.calibrate(np.array([r.f for r in rows]), np.array([r.toxic for r in rows]))
-    return model
+        whole.calibrate(np.array([r.f for r in rows]), np.array([r.toxic for r in rows]))
+    return whole
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -39,6 +39,21 @@ def test_toxic_documents_are_found(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, s in scores.items() if s < 0.7}
 
 
+def test_all_labelled_documents_are_counted(spark):
+    rng = random.Random(6)
+    rows = [(i, _toxic(rng) if i % 2 else _text(rng), i % 2) for i in range(600)]
+    rows += [(i, _text(rng) + " quxvazzle", 1) for i in range(600, 603)]  # a made-up insult that few documents have
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    unlabelled = spark.createDataFrame([(1000, "ñandú")], "doc_id long, text string")
+    model = toxicity.fit_toxicity(table.drop("toxic").union(unlabelled), table.drop("text"), per_class=60)
+    grams, _ = toxicity._ngrams(["quxvazzle"])
+    own = model.table[np.searchsorted(model.keys, grams[4][5:].view(np.int64))]
+    assert (model.keys[np.searchsorted(model.keys, grams[4][5:].view(np.int64))] == grams[4][5:].view(np.int64)).all()
+    assert (own[:, 1] > 0).all() and (own[:, 0] == 0).all()
+    shared = toxicity._ngrams(["ñandú"])[0][1][2:3].view(np.int64)
+    assert shared[0] in model.keys
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
