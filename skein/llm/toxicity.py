@@ -5,8 +5,8 @@ likelihood from its characters. Longer n-grams have counts of each class, from
 all labelled documents. Below them both models share continuation counts, the
 number of different characters an n-gram follows in any document, so that rare
 and unseen words get sound likelihoods in both.
-A text is cut into runs of words; the two log-likelihoods are compared for each
-run and for the whole text, normalised by length, and a logistic fit on other
+The two log-likelihoods are compared for each run of some words, wherever it
+starts, and for the whole text, normalised by length, and a logistic fit on other
 labelled documents turns the differences into a probability.
 """
 
@@ -161,10 +161,14 @@ class ToxicityModel:
         if not words:
             return 1.0, 0.0, 0.0, 0.0
         best = total = 0.0
+        before = np.zeros(0)  # the last scores of the part before, for runs that start there
         for i in range(0, len(words), 200_000):
             scores = self.word_scores(words[i : i + 200_000])
-            runs = np.add.reduceat(scores, np.arange(0, len(scores), RUN))
-            best, total = max(best, float(runs.max()) / RUN), total + float(scores.sum())
+            total += float(scores.sum())
+            scores = np.concatenate([before, scores])
+            sums = np.concatenate([[0.0], np.cumsum(scores)])
+            runs = sums[RUN:] - sums[:-RUN] if len(scores) >= RUN else sums[-1:]
+            best, before = max(best, float(runs.max()) / RUN), scores[1 - RUN :]
         return 1.0, best, total / len(words), float(np.log(len(words)))
 
     def calibrate(self, features: np.ndarray, toxic: np.ndarray) -> None:
@@ -181,6 +185,16 @@ class ToxicityModel:
     def probability(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(np.dot(self.weights, self.features(text)), -30, 30))))
 
+    def probabilities(self, texts: list[str | None]) -> list[float]:
+        """The probability of each text; new words of neighbouring texts are scored together."""
+        out: list[float] = []
+        for i in range(0, len(texts), 200):
+            part = texts[i : i + 200]
+            words = {w for t in part if t for w in t.lower().split()}
+            self.word_scores([w for w in words if w not in self.scores])
+            out += map(self.probability, part)
+        return out
+
 
 #: The model a Python worker used last, with the word scores it remembers.
 _held: dict[str, ToxicityModel] = {}
@@ -251,7 +265,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text
         own = _hold(model)
         own.weights = model.weights
         for batch in batches:
-            yield pd.DataFrame({id_col: batch.iloc[:, 0], "score": [own.probability(t) for t in batch.iloc[:, 1]]})
+            yield pd.DataFrame({id_col: batch.iloc[:, 0], "score": own.probabilities(batch.iloc[:, 1].tolist())})
 
     kind = docs.schema[id_col].dataType.simpleString()
     return in_batches(docs.select(id_col, text_col), score, f"{id_col} {kind}, score double")
@@ -266,7 +280,7 @@ def drop_toxic(
         own = _hold(model)
         own.weights = model.weights
         for texts in batches:
-            yield pd.Series([own.probability(t) < threshold for t in texts], dtype=bool)
+            yield pd.Series([p < threshold for p in own.probabilities(texts.tolist())], dtype=bool)
 
     send_library(docs)
     return docs.where(F.pandas_udf(keep, "boolean")(F.col(text_col)))

@@ -54,6 +54,16 @@ def test_all_labelled_documents_are_counted(spark):
     assert shared[0] in model.keys
 
 
+def test_most_toxic_run_may_start_at_any_word(monkeypatch):
+    model = toxicity.ToxicityModel(toxicity.pd.DataFrame())
+    monkeypatch.setattr(model, "word_scores", lambda words: np.array([3.0 if w == "bad" else -1.0 for w in words]))
+    for at in (0, 3, 5, 199_997, 200_000, 200_003):
+        words = ["fine"] * 200_010
+        words[at : at + 6] = ["bad"] * 6
+        assert model.features(" ".join(words))[1] == 3.0
+    assert model.features("bad bad")[1] == 1.0
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
