@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm import decontaminate, html_text, language, packing, pii, quality, sharding, simhash, topk, toxicity
+from skein.llm import (
+    decontaminate,
+    divergence,
+    html_text,
+    language,
+    lexical,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    topk,
+    toxicity,
+)
 from skein.llm.common import fold_of
 from skein.session import table
 
@@ -104,3 +118,28 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return html_text.extract_text(carried, "page").select(
         "page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars")
     )
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's spans of secrets, with counts and a digest of the checked ones."""
+    found = secret_scan.secrets(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    checked = F.filter("secrets", lambda s: s["checked"])
+    counts = [
+        F.size(F.filter("secrets", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secret_scan.CHECKED
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(pii.as_text(checked), 256).alias("base_sha256"),
+        pii.as_text(F.col("secrets")).alias("spans"),
+    )
+
+
+def source_word_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and in which most."""
+    return divergence.source_divergence(table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark text best by their words."""
+    return lexical.ranked_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
