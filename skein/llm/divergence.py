@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from skein.llm.common import stored
 
-#: Letters, and every character beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]++"
+#: What stands between terms: terms are letters and all characters beyond ASCII.
+BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _LARGEST = (1 << 31) - 1
 _MARK = "\0"  # between a language and a term; no term has it
 
@@ -47,7 +47,8 @@ def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """
     spark = docs.sparkSession
     lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    marked = F.transform(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0)), lambda t: F.concat("lang", F.lit(_MARK), t))
+    words = F.array_remove(F.split(lower, BETWEEN), "")
+    marked = F.transform(words, lambda t: F.concat("lang", F.lit(_MARK), t))
     terms = docs.select("lang", "source", marked.alias("terms"))
     # A vocabulary may not be empty, so an empty term is in enough documents of its own.
     always = spark.range(min_docs).select(F.array(F.lit(_MARK)).alias("terms"))

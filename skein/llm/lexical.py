@@ -184,6 +184,8 @@ def _search_blocks(queries: list[np.ndarray], weights: np.ndarray, docs: int, to
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not queries:
+            return
         # The k best scores so far of each query; documents below them needn't be found in later blocks.
         reached = np.ones((len(queries), k), np.int64)
         waiting, postings = [], 0
