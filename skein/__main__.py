@@ -13,9 +13,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from skein.plans import members, messages, numbers, orders, streams, text
+from skein.plans import activity, members, messages, numbers, orders, streams, text
 
-MODULES = (orders, messages, streams, numbers, members, text)
+MODULES = (orders, messages, activity, streams, numbers, members, text)
 
 
 def jobs() -> dict:

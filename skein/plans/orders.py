@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.operators import joins
+from skein.operators import baskets, joins
 from skein.operators import orders as checks
 from skein.operators.bloom import bloom_build, might_contain
 from skein.operators.running import expand_copies, running_by_block, running_positions
@@ -368,3 +368,24 @@ def sequence_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SEQUENCE_FILE_ROUND_TRIP_SQL = "SELECT product_id, product_name FROM products"
+
+
+# ---------------------------------------------------------------- subtotals and product sets
+
+
+def order_amount_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order amounts by user and product, by user, by product and overall, in one table."""
+    return baskets.amount_subtotals(joins.order_amounts(_orders(spark, tables_dir), _products(spark, tables_dir)))
+
+
+ORDER_AMOUNT_SUBTOTALS_SQL = f"""
+SELECT CASE GROUPING(user_id, product_id) WHEN 0 THEN 'user_product' WHEN 1 THEN 'user' WHEN 2 THEN 'product' ELSE 'all' END AS level,
+       user_id, product_id, count(*) AS lines, count(DISTINCT user_id) AS buyers,
+       CAST(sum(amount_value) AS DECIMAL(38,2)) AS total
+FROM ({ORDER_AMOUNTS_SQL}) r GROUP BY GROUPING SETS ((user_id, product_id), (user_id), (product_id), ())
+"""
+
+
+def frequent_product_sets(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The hundred sets of three or more products that most users ordered in full."""
+    return baskets.frequent_sets(_orders(spark, tables_dir), k)

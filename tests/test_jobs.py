@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from skein.plans import members, messages, numbers, orders, text
+from skein.plans import activity, members, messages, numbers, orders, text
 from tests.oracle import bags, duck
 
 
@@ -140,3 +140,36 @@ def test_token_rows(spark, sf, con):
             for i, tok in enumerate(_java_split(line, mode)):
                 want[(mode, path, no, i, tok)] += 1
     assert got == want
+
+
+def test_rolling_active_devices_within_five_percent(spark, sf, con):
+    got = {r.dt: (r.approx_keys_7d, r.approx_keys_28d) for r in activity.rolling_active_devices(spark, sf).collect()}
+    want = {r[0]: r[1:] for r in con.execute(activity.ROLLING_ACTIVE_DEVICES_SQL).fetchall()}
+    assert set(got) == set(want)
+    assert all(abs(g - w) <= 0.05 * w for dt in want for g, w in zip(got[dt], want[dt], strict=True))
+
+
+def test_message_spot_checks(spark, sf, con):
+    got = activity.message_spot_checks(spark, sf).collect()
+    stored = con.execute(f"SELECT topic, dt, partition, \"offset\", value FROM ({messages.MESSAGE_STATUS_SQL}) WHERE status = 'ok'")
+    stored = {tuple(r) for r in stored.fetchall()}
+    assert all((r.topic, r.dt, r.partition, r.offset, r.value) in stored for r in got)
+    sizes = Counter((topic, dt) for topic, dt, *_ in stored)
+    places = Counter((r.topic, r.dt) for r in got)
+    assert places == {g: min(20, n) for g, n in sizes.items()}
+    assert len({(r.topic, r.dt, r.place) for r in got}) == len(got) == len({(r.topic, r.partition, r.offset) for r in got})
+
+
+def test_frequent_product_sets(spark, sf, con):
+    got = [(tuple(r.products), r.users) for r in orders.frequent_product_sets(spark, sf).orderBy("rank").collect()]
+    con.execute("""CREATE OR REPLACE TEMP TABLE b AS SELECT DISTINCT user_id AS u, product_id AS p FROM order_rows
+                   WHERE user_id IS NOT NULL AND product_id <> ''""")
+    triples = con.execute("""SELECT a.p, b.p, c.p, count(*) AS n FROM b a JOIN b ON b.u = a.u AND b.p > a.p
+                             JOIN b c ON c.u = a.u AND c.p > b.p GROUP BY ALL HAVING n > 1""").fetchall()
+    counts = {r[:3]: r[3] for r in triples}
+    least = got[-1][1]
+    assert {s: n for s, n in got if len(s) == 3 and n > least} == {s: n for s, n in counts.items() if n > least}
+    for products, n in got:
+        holders = "SELECT u FROM b WHERE p IN (SELECT unnest(?)) GROUP BY u HAVING count(*) = ?"
+        assert len(con.execute(holders, [list(products), len(products)]).fetchall()) == n
+    assert got == sorted(got, key=lambda r: (-r[1], len(r[0]), r[0])) and len(got) == 100

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from skein.plans import members, messages, numbers, orders, streams, text
+from skein.plans import activity, members, messages, numbers, orders, streams, text
 from tests.oracle import bags, duck
 
 CASES = [
@@ -73,6 +73,13 @@ CASES = [
     ("inverted_index", text.inverted_index, text.INVERTED_INDEX_SQL),
     ("clean_order_report", orders.clean_order_report, orders.CLEAN_ORDER_REPORT_SQL),
     ("products_bought_together", orders.products_bought_together, orders.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("purchase_last_search", activity.purchase_last_search, activity.PURCHASE_LAST_SEARCH_SQL),
+    ("purchase_paths", activity.purchase_paths, activity.PURCHASE_PATHS_SQL),
+    ("failed_check_events", activity.failed_check_events, activity.FAILED_CHECK_EVENTS_SQL),
+    ("device_status_history", activity.device_status_history, activity.DEVICE_STATUS_HISTORY_SQL),
+    ("delivery_delay_percentiles", activity.delivery_delay_percentiles, activity.DELIVERY_DELAY_PERCENTILES_SQL),
+    ("top_search_results", activity.top_search_results, activity.TOP_SEARCH_RESULTS_SQL),
+    ("order_amount_subtotals", orders.order_amount_subtotals, orders.ORDER_AMOUNT_SUBTOTALS_SQL),
 ]
 
 
