@@ -31,7 +31,7 @@ RUN = 6
 #: Words whose scores a Python worker remembers.
 REMEMBERED = 400_000
 #: Different words that are counted before their n-grams are handed on.
-COUNTED = 200_000
+COUNTED = 100_000
 #: Classes of documents in counts: ordinary, toxic, the same two kept for calibration, and unlabelled.
 ORDINARY, TOXIC, HELD, UNLABELLED = 0, 1, 2, 4
 _MIX = 0x9E3779B97F4A7C15
@@ -57,21 +57,23 @@ def _ngrams(words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     return out, np.cumsum(first) - 1
 
 
-def count_ngrams(words: dict[str, int], kind: int) -> pd.DataFrame:
-    """Rows ``(gram, context, suffix, n, kind, count)`` of the n-grams of some words and their counts.
+def count_ngrams(words: dict[str, int], kind: int) -> Iterator[pd.DataFrame]:
+    """Rows ``(gram, context, suffix, n, kind, count)`` of the n-grams of some words and their counts, by length.
 
     Unlabelled documents only give the n-grams that continuation counts need.
     """
     grams, word = _ngrams(list(words))
     times = np.fromiter(words.values(), np.int64, len(words))[word]
-    frames = []
     for n in range(SHARED + 1 if kind == UNLABELLED else LONGEST):
         here = np.flatnonzero(grams[n][1:]) + 1
-        context = grams[n - 1][here - 1] if n else np.ones(len(here), np.uint64)
-        suffix = grams[n - 1][here] if n else np.zeros(len(here), np.uint64)
-        frame = pd.DataFrame({"gram": grams[n][here], "context": context, "suffix": suffix, "count": times[here]})
-        frames.append(frame.groupby(["gram", "context", "suffix"], as_index=False)["count"].sum().assign(n=n + 1, kind=kind))
-    return pd.concat(frames)[["gram", "context", "suffix", "n", "kind", "count"]].astype("int64")
+        # An n-gram settles its context and its suffix.
+        gram, first, nth = np.unique(grams[n][here], return_index=True, return_inverse=True)
+        at = here[first]
+        context = grams[n - 1][at - 1] if n else np.ones(len(at), np.uint64)
+        suffix = grams[n - 1][at] if n else np.zeros(len(at), np.uint64)
+        count = np.bincount(nth, times[here], len(gram)).astype(np.int64)
+        frame = pd.DataFrame({"gram": gram.view(np.int64), "context": context.view(np.int64), "suffix": suffix.view(np.int64)})
+        yield frame.assign(n=n + 1, kind=kind, count=count)
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,10 +83,25 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, kind in zip(batch["text"], batch["kind"].tolist(), strict=True):
             words.setdefault(kind, Counter()).update(text.lower().split())
             if len(words[kind]) > COUNTED:
-                yield count_ngrams(words.pop(kind), kind)
+                yield from count_ngrams(words.pop(kind), kind)
     for kind, counted in words.items():
         if counted:
-            yield count_ngrams(counted, kind)
+            yield from count_ngrams(counted, kind)
+
+
+def _with_kinds(texts: DataFrame, kinds: DataFrame, id_col: str) -> DataFrame:
+    """``(text, kind)`` of every text, where ``kinds(id, kind)`` has some of the ids.
+
+    A bitmap of fixed size tells most texts that have no kind; these aren't moved to
+    be joined. The more ids have a kind, the fewer it spares.
+    """
+    words, bit = 1 << 17, F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(id_col, F.lit(1)), F.lit(64)).cast("int"))
+    place = F.pmod(F.xxhash64(id_col), F.lit(words))
+    bitmap = F.broadcast(kinds.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits")))
+    marked = texts.withColumn("place", place).join(bitmap, "place", "left")
+    possible = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
+    joined = marked.where(possible).join(kinds, id_col, "left").select("text", F.coalesce("kind", F.lit(UNLABELLED)).alias("kind"))
+    return joined.unionByName(marked.where(~possible).select("text", F.lit(UNLABELLED).alias("kind")))
 
 
 class ToxicityModel:
@@ -157,7 +174,9 @@ class ToxicityModel:
 
     def features(self, text: str | None) -> tuple[float, float, float, float]:
         """1, the difference of the most toxic run of words, that of the whole text, and its log length."""
-        words = (text or "").lower().split()
+        return self._features((text or "").lower().split())
+
+    def _features(self, words: list[str]) -> tuple[float, float, float, float]:
         if not words:
             return 1.0, 0.0, 0.0, 0.0
         best = total = 0.0
@@ -182,17 +201,21 @@ class ToxicityModel:
             w += np.linalg.solve(hessian, features.T @ (toxic - p) - 1e-2 * w)
         self.weights = w
 
-    def probability(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(np.dot(self.weights, self.features(text)), -30, 30))))
+    def _probability(self, words: list[str]) -> float:
+        return float(1 / (1 + np.exp(-np.clip(np.dot(self.weights, self._features(words)), -30, 30))))
 
     def probabilities(self, texts: list[str | None]) -> list[float]:
         """The probability of each text; new words of neighbouring texts are scored together."""
         out: list[float] = []
-        for i in range(0, len(texts), 200):
-            part = texts[i : i + 200]
-            words = {w for t in part if t for w in t.lower().split()}
-            self.word_scores([w for w in words if w not in self.scores])
-            out += map(self.probability, part)
+        waiting: list[list[str]] = []
+        size = 0
+        for i, text in enumerate(texts):
+            waiting.append((text or "").lower().split())
+            size += len(waiting[-1])
+            if size > 200_000 or i == len(texts) - 1:
+                self.word_scores([w for w in set().union(*waiting) if w not in self.scores])
+                out += map(self._probability, waiting)
+                waiting, size = [], 0
         return out
 
 
@@ -231,7 +254,7 @@ def fit_toxicity(
         id_col, (F.col("toxic") + F.coalesce("held", F.lit(0))).alias("kind")
     )
     texts = docs.select(id_col, F.col(text_col).alias("text")).where("text is not null")
-    labelled = texts.join(kinds, id_col, "left").select("text", F.coalesce("kind", F.lit(UNLABELLED)).alias("kind"))
+    labelled = _with_kinds(texts, kinds, id_col)
     counts = (
         in_batches(labelled, _count, "gram long, context long, suffix long, n int, kind int, count long")
         .groupBy("gram", "context", "suffix", "n")
