@@ -43,15 +43,21 @@ def _joined(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _qgrams(codes: np.ndarray, q: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``q`` codes."""
+    """A 64-bit hash of each run of ``q`` codes, made from runs of 1, 2, 4 and so on."""
     n = len(codes) - q + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    out = np.zeros(n, np.uint64)
-    for i in range(q):
-        out *= _MIX
-        out += codes[i : i + n]
-    return out ^ out >> np.uint64(31)
+    out, done = np.zeros(n, np.uint64), 0
+    run, size = codes.astype(np.uint64), 1
+    while True:
+        if q & size:
+            out *= np.uint64(pow(int(_MIX), size, 1 << 64))
+            out += run[done : done + n]
+            done += size
+        if 2 * size > q:
+            return out ^ out >> np.uint64(31)
+        run = run[:-size] * np.uint64(pow(int(_MIX), size, 1 << 64)) + run[size:]
+        size *= 2
 
 
 class PassageFinder:
