@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.llm.common import in_batches
+from skein.llm.common import in_batches, send_library
 
 #: Characters that are searched at a time; longer texts are searched in overlapping parts.
 PART = 1 << 20
@@ -184,20 +184,25 @@ def benchmark_passages(
     ``slice_chars`` characters; a larger one takes a pass over the documents for
     each slice.
     """
-    items = benchmark.select(F.col(item_col).alias("item"), benchmark["text"].alias("text")).where("text is not null")
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    slices = max(1, -(-total // slice_chars))
-    kinds = f"{id_col} {docs.schema[id_col].dataType.simpleString()}, {item_col} {items.schema['item'].dataType.simpleString()}"
-    schema = f"{kinds}, start long, end long, edits int"
+    item_kind = benchmark.schema[item_col].dataType.simpleString()
+    schema = f"{id_col} {docs.schema[id_col].dataType.simpleString()}, {item_col} {item_kind}, start long, end long, edits int"
     out = None
-    for i in range(slices):
-        held = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item"), F.lit(slices)) == i).distinct().collect()]
+    for held in _slices(benchmark, item_col, slice_chars):
         texts = docs.select(id_col, text_col).where(F.col(text_col).isNotNull())
         found = in_batches(texts, _search(held, [id_col, item_col, "start", "end", "edits"], q, edit_rate), schema)
         out = found if out is None else out.unionByName(found)
     return out
 
 
+def _slices(benchmark: DataFrame, item_col: str, slice_chars: int) -> Iterator[list[tuple]]:
+    """The benchmark's different ``(item, text)``, in one or more slices of about ``slice_chars`` characters."""
+    items = benchmark.select(F.col(item_col).alias("item"), benchmark["text"].alias("text")).where("text is not null")
+    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    slices = max(1, -(-total // slice_chars))
+    for i in range(slices):
+        yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item"), F.lit(slices)) == i).distinct().collect()]
+
+
 def _search(items: list[tuple], names: list[str], q: int, edit_rate: float):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         finder = PassageFinder(items, q, edit_rate)
@@ -231,6 +236,41 @@ def _search(items: list[tuple], names: list[str], q: int, edit_rate: float):
     return search
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents without any benchmark text, with all their columns."""
-    return docs.join(benchmark_passages(docs, benchmark, id_col, **options).select(id_col).distinct(), id_col, "left_anti")
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    q: int = 8,
+    edit_rate: float = 0.1,
+    slice_chars: int = 4_000_000,
+) -> DataFrame:
+    """The documents without any benchmark text, with all their columns; options as in ``benchmark_passages``.
+
+    Each row is judged by its own text, so ids may be missing, shared or repeated.
+    Rows without a text are kept.
+    """
+    send_library(docs)
+    for held in _slices(benchmark, item_col, slice_chars):
+        docs = docs.where(F.pandas_udf(_without_passage(held, q, edit_rate), "boolean")(F.col(text_col)))
+    return docs
+
+
+def _without_passage(items: list[tuple], q: int, edit_rate: float):
+    """Whether each text has none of the passages."""
+    search = _search(items, ["at", "item", "start", "end", "edits"], q, edit_rate)
+
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        sizes: list[int] = []
+
+        def rows() -> Iterator[pd.DataFrame]:
+            for texts in batches:
+                sizes.append(len(texts))
+                yield pd.DataFrame({"at": range(len(texts)), "text": texts.to_numpy()}).dropna()
+
+        for found in search(rows()):
+            clean = np.ones(sizes.pop(), bool)
+            clean[found["at"].to_numpy(np.int64)] = False
+            yield pd.Series(clean)
+
+    return judge

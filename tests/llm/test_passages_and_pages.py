@@ -58,6 +58,17 @@ def test_regions_stay_in_their_document(spark):
     assert {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {0, 2, 3, 4}
 
 
+def test_contaminated_rows_go_whatever_their_id(spark):
+    passage, clean = _words(30), _words(50)
+    rows = [(None, passage), (1, clean), (1, clean + " " + passage), (1, clean), (2, None), (2, ""), (None, clean), (3, passage), (3, passage)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, item_id string")
+    benchmark = spark.createDataFrame([(1, passage), (2, _words(20))], "item_id long, text string")
+    want = sorted([(1, clean, "x"), (1, clean, "x"), (2, None, "x"), (2, "", "x"), (None, clean, "x")], key=str)
+    for options in ({}, {"slice_chars": 100}):
+        assert sorted(map(tuple, decontaminate.drop_contaminated(docs, benchmark, **options).collect()), key=str) == want
+    assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
+
+
 def test_amount_of_white_space_is_no_edit(spark):
     passage = _words(30)
     texts = ["  \n\n" + passage.replace(" ", "\n    ") + "  end", passage, _words(9) + "   " + passage.replace(" ", "  ")]

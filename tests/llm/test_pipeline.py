@@ -17,3 +17,16 @@ def test_pipeline_keeps_clean_documents_once(spark, data_dir):
     assert found <= ids and len(found) > 0.6 * len(ids)
     sizes = packed.groupBy("sequence_id").sum("length").collect()
     assert all(r[1] <= 1024 for r in sizes)
+
+
+def test_pipeline_removes_what_its_stages_name(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    docs = table(spark, tables, "documents")
+    toxic = {r.doc_id for r in table(spark, tables, "labels").where("toxic = 1").collect()}
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, tables)
+    kept = {r.doc_id: r.text for r in docs.collect()}
+    assert len(toxic & kept.keys()) <= 0.05 * len(toxic)
+    assert len(set(kept.values())) == len(kept)
+    passages = [r.text for r in table(spark, tables, "benchmark").collect()]
+    assert not [i for i, t in kept.items() if any(p in t for p in passages)]
