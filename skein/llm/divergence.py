@@ -25,7 +25,8 @@ from skein.llm.common import stored
 #: What stands between terms: terms are letters and all characters beyond ASCII.
 BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _LARGEST = (1 << 31) - 1
-_MARK = "\0"  # between a language and a term; no term has it
+_MARK = "\0"  # between a term and its language; neither has it
+_END = "\1"  # after the language
 
 
 def _probability(count: Column, total: Column, terms: Column) -> Column:
@@ -46,10 +47,13 @@ def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     terms that at least ``min_docs`` of its documents have.
     """
     spark = docs.sparkSession
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.array_remove(F.split(lower, BETWEEN), "")
-    marked = F.transform(words, lambda t: F.concat("lang", F.lit(_MARK), t))
-    terms = docs.select("lang", "source", marked.alias("terms"))
+    # translate() works character by character, so plain ASCII texts take the faster lower().
+    plain = F.octet_length("text") == F.length("text")
+    lower = F.when(plain, F.lower("text")).otherwise(F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
+    # Each term is marked with its language in the pass that finds where it ends.
+    mark = F.concat(F.lit(_MARK), F.url_encode("lang"))
+    marked = F.split(F.regexp_replace(F.concat(lower, F.lit(" ")), F.lit(BETWEEN), F.concat(mark, F.lit(_END))), _END)
+    terms = docs.select("lang", "source", F.array_remove(F.array_remove(marked, ""), mark).alias("terms"))
     # A vocabulary may not be empty, so an empty term is in enough documents of its own.
     always = spark.range(min_docs).select(F.array(F.lit(_MARK)).alias("terms"))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=_LARGEST)
@@ -57,8 +61,8 @@ def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     names = pa.table({"index": pa.array(range(len(model.vocabulary)), pa.int32()), "name": pa.array(model.vocabulary)})
     vocabulary = spark.createDataFrame(names).select(
         "index",
-        F.expr(r"substring(name, 1, length(name) - length(substring_index(name, '\0', -1)) - 1)").alias("lang"),
-        F.substring_index("name", _MARK, -1).alias("term"),
+        F.url_decode(F.substring_index("name", _MARK, -1)).alias("lang"),
+        F.substring_index("name", _MARK, 1).alias("term"),
     )
     vector = F.unwrap_udt("vector")
     entries = F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("count"))

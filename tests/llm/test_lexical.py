@@ -95,7 +95,7 @@ def _divergence(rows, min_docs, best):
 
 def test_divergence_equals_whole_vectors(spark):
     draw = random.Random(4)
-    rows = [(draw.choice(["a", "b", None]), draw.choice(["s", "t", "u", None]), t) for t in _texts(200, 5)]
+    rows = [(draw.choice(["a", "é$1\\ %+\0\1", None]), draw.choice(["s", "t", "u", None]), t) for t in _texts(200, 5)]
     rows += [("c", "s", "alone"), ("c", "t", None), ("d", "only", "word")]
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "lang string, source string, text string, count int, index string")
     for min_docs in (3, 1000):
