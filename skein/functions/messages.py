@@ -82,6 +82,16 @@ def json_number(doc: Column, name: str, to: str = "double") -> Column:
     return F.when(_is_number(f), F.try_variant_get(doc, f"$.{name}", to))
 
 
+def json_integer(doc: Column, name: str) -> Column:
+    """Top-level field ``name`` when it is a JSON integer of up to 38 digits, as a decimal; else NULL.
+
+    Integers beyond 64 bits are decimals with no places after the point and at least 19 digits.
+    """
+    f = F.try_variant_get(doc, f"$.{name}", "variant")
+    whole = F.schema_of_variant(f).rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\((19|[23]\d),0\))$")
+    return F.when(whole, F.try_variant_get(doc, f"$.{name}", "decimal(38,0)"))
+
+
 def json_string(doc: Column, name: str) -> Column:
     """Top-level field ``name`` when it is a JSON string, exact text; else NULL."""
     f = F.try_variant_get(doc, f"$.{name}", "variant")

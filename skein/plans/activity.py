@@ -1,6 +1,6 @@
 """Jobs over what devices did, from the stored message log: what led to a purchase, what
 came before a failed check, how states changed, how many devices were active, how late
-messages are, random messages to look at, and answers to the most frequent searches.
+messages are, which devices share users, random messages to look at, and answers to the most frequent searches.
 """
 
 from __future__ import annotations
@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.functions.messages import STATUS_OK, json_number, json_string, with_message_day
+from skein.functions.messages import STATUS_OK, json_integer, json_number, json_string, with_message_day
 from skein.operators import messages as ops
-from skein.operators import search, statistics, temporal
+from skein.operators import graph, search, statistics, temporal
 from skein.plans.messages import MESSAGE_STATUS_SQL
-from skein.session import new_job_dir, table
+from skein.session import materialize, new_job_dir, table
 from skein.sources import log as mlog
 
 
@@ -281,3 +281,28 @@ SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY score DESC, fi
 FROM r JOIN l USING (file_path, line_no)
 QUALIFY rank <= 10
 """
+
+
+# ---------------------------------------------------------------- shared users
+
+
+def linked_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices that the same users were active on, directly or through other devices, as groups."""
+    log = _log(spark, tables_dir).where((F.col("topic") == "app_events") & F.col("key").isNotNull())
+    seen = with_message_day(log.select("key", "value"), keep_doc=True).where(F.col("status") == STATUS_OK)
+    seen = seen.select("key", json_integer(F.col("doc"), "user").alias("user")).dropna().distinct()
+    used = materialize(seen, new_job_dir(spark, "device_users"))
+    return graph.linked_groups(used, "key", "user").select(
+        F.col("node").alias("key"), F.col("component").alias("group_key"), F.col("size").alias("devices")
+    )
+
+
+LINKED_DEVICES_SQL = f"""
+WITH RECURSIVE u AS (
+  SELECT DISTINCT key, json_extract_string(value, '$.user') AS user_id FROM ({MESSAGE_STATUS_SQL})
+  WHERE status = 'ok' AND topic = 'app_events' AND key IS NOT NULL
+    AND json_type(value, '$.user') IN ('BIGINT', 'UBIGINT', 'HUGEINT')),
+links AS (SELECT DISTINCT a.key AS a, b.key AS b FROM u a JOIN u b USING (user_id)),
+reached(a, b) AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)
+SELECT a AS key, min(b) AS group_key, count(*) AS devices FROM reached GROUP BY a
+"""

@@ -425,16 +425,25 @@ LINES_PER_SPLIT = 1_000_000
 
 
 def compress_compact(
-    spark: SparkSession, tables_dir: str, num_files: int = 5, lines_per_split: int = LINES_PER_SPLIT
+    spark: SparkSession,
+    tables_dir: str,
+    num_files: int = 5,
+    lines_per_split: int = LINES_PER_SPLIT,
+    output_path: str | None = None,
 ) -> DataFrame:
     """The doc lines rewritten as ``num_files`` lzop files, read back.
 
-    Lines of one input split (a block of ``lines_per_split`` consecutive lines
-    of a file) stay together and in order in one output file, so a very large
-    file is spread over several output files instead of one task.
+    Lines of one input split (a block of at most ``lines_per_split`` consecutive
+    lines of a file) stay together and in order in one output file, so a very
+    large file is spread over several output files instead of one task. Few or
+    short files are split more finely, so every output file is written as long
+    as there are that many lines. ``output_path`` must not exist; by default it
+    is a new job folder.
     """
-    path = new_job_dir(spark, "compress_compact")
-    lines = _lines(spark, tables_dir, "doc_lines").withColumn(
+    path = output_path or new_job_dir(spark, "compress_compact")
+    lines = _lines(spark, tables_dir, "doc_lines")
+    lines_per_split = max(1, min(lines_per_split, lines.count() // num_files))
+    lines = lines.withColumn(
         "split", ((F.col("line_no") - 1) / lines_per_split).cast("bigint")
     )
     compact(

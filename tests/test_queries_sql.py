@@ -77,6 +77,7 @@ CASES = [
     ("purchase_paths", activity.purchase_paths, activity.PURCHASE_PATHS_SQL),
     ("failed_check_events", activity.failed_check_events, activity.FAILED_CHECK_EVENTS_SQL),
     ("device_status_history", activity.device_status_history, activity.DEVICE_STATUS_HISTORY_SQL),
+    ("linked_devices", activity.linked_devices, activity.LINKED_DEVICES_SQL),
     ("delivery_delay_percentiles", activity.delivery_delay_percentiles, activity.DELIVERY_DELAY_PERCENTILES_SQL),
     ("top_search_results", activity.top_search_results, activity.TOP_SEARCH_RESULTS_SQL),
     ("order_amount_subtotals", orders.order_amount_subtotals, orders.ORDER_AMOUNT_SUBTOTALS_SQL),

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from skein.operators import statistics, temporal
+from skein.operators import graph, statistics, temporal
 from skein.operators.baskets import amount_subtotals, frequent_sets
 
 KEYS = ["a", "a", "a", "a", "b", "c", None]  # most rows have one key
@@ -151,3 +151,24 @@ def test_subtotals_without_orders(spark):
     assert {(r.level, r.lines, r.buyers, float(r.total)) for r in amount_subtotals(one).collect()} == {
         (level, 2, 0, 3.0) for level in ("user_product", "user", "product", "all")
     }
+
+
+def test_linked_groups(spark):
+    draw = random.Random(8)
+    # One value that many nodes share, a long chain, random links, nulls and repeated rows.
+    rows = [(f"n{i:03}", 0) for i in range(0, 90, 3)] + [(f"c{i + d:02}", 100 + i) for i in range(40) for d in (0, 1)]
+    rows += [(f"r{draw.randrange(60):02}", 200 + draw.randrange(50)) for _ in range(70)]
+    rows += [("alone", 999), ("unused", None), (None, 0), (None, None), *rows[:5]]
+    group = {node: {node} for node, _ in rows if node}
+    holders = defaultdict(set)
+    for node, value in rows:
+        if node and value is not None:
+            holders[value].add(node)
+    for nodes in holders.values():
+        merged = set().union(*(group[n] for n in nodes))
+        group.update(dict.fromkeys(merged, merged))
+    for parts in (1, 7):
+        got = graph.linked_groups(spark.createDataFrame(rows, "device string, user int"), "device", "user", parts)
+        assert sorted(map(tuple, got.collect())) == sorted((n, min(g), len(g)) for n, g in group.items())
+    none = spark.createDataFrame([], "device string, user int")
+    assert graph.linked_groups(none, "device", "user").count() == 0
