@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.common import in_batches, stored
-from skein.llm.components import connected_components
+from skein.operators.graph import connected_components
 
 BITS = 64
 
@@ -238,21 +238,34 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
 ) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, with all its columns.
+    """One document of each group of near-duplicates, with all its columns: that with the smallest id.
 
-    Of a group in which no document has an id, one document is kept.
+    Of a group in which no document has an id, one document is kept. Each row is
+    judged by its own text: of rows with one id, those in other groups don't
+    matter, and of repeated rows one is kept.
     """
     groups = _groups(docs, id_col, text_col, shingle_words, max_bits)
-    firsts = groups.where(F.col(id_col) == F.col("first.id")).select(id_col).distinct()
-    kept = docs.join(firsts, id_col, "left_semi")
-
+    is_first = F.col(id_col).eqNullSafe(F.col("first.id")) & (F.col("fingerprint") == F.col("first.fingerprint"))
+    by_id = groups.groupBy(id_col).agg(F.count(F.lit(1)).alias("rows"), F.max(is_first).alias("kept")).where("kept")
+    one_row = (F.col("rows") == 1) & F.col(id_col).isNotNull()
+    kept = docs.join(by_id.where(one_row).select(id_col), id_col, "left_semi").select(docs.columns)
+    shared = stored(by_id.where(~one_row).select(F.col(id_col).alias("_id")), "shared-ids")
+    if shared.isEmpty():
+        return kept
+
+    # An id doesn't tell these rows apart, so their fingerprints are made once more.
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    alone = groups.where("first.unnamed and first.fingerprint = fingerprint").select(F.col("fingerprint").alias("p")).distinct()
-    unnamed = docs.where(F.col(id_col).isNull()).select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.pandas_udf(of, "long")(F.col(text_col)).alias("p")
+    unsure = docs.join(shared, docs[id_col].eqNullSafe(shared["_id"]), "left_semi").select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("row"),
+        docs[id_col].alias("_id"),
+        F.pandas_udf(of, "long")(docs[text_col]).alias("_print"),
+    )
+    firsts = groups.where(is_first).select(F.col(id_col).alias("_first"), "fingerprint").distinct()
+    chosen = unsure.join(
+        firsts, F.col("_id").eqNullSafe(F.col("_first")) & (F.col("_print") == F.col("fingerprint")), "left_semi"
     )
-    single = unnamed.join(alone, "p", "left_semi").groupBy("p").agg(F.min_by("row", F.coalesce(F.col("row")[text_col], F.lit(""))).alias("row"))
-    return kept.unionByName(single.select("row.*"))
+    text = F.coalesce(F.col("row")[text_col], F.lit(""))
+    return kept.unionByName(chosen.groupBy("_id", "_print").agg(F.min_by("row", text).alias("row")).select("row.*"))

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from skein.llm import simhash
-from skein.llm.components import connected_components
+from skein.operators.graph import connected_components
 
 
 def _components(values, max_bits):
@@ -60,6 +60,14 @@ def test_documents_without_an_id(spark):
     assert len(kept) == 4 and {(r.doc_id, (r.text or "")[:5]) for r in kept} == {(1, "word0"), (None, "term0"), (None, ""), (None, "uniqu")}
 
 
+def test_rows_that_share_an_id(spark):
+    first, other = (" ".join(f"{w}{i}" for i in range(400)) for w in ("word", "term"))
+    rows = [(1, first, "a"), (1, first, "a"), (2, first, "b"), (2, other, "c"), (2, other, "c"), (3, other, "d"), (4, "unique", "e")]
+    rows += [(5, None, "f"), (5, "", "f"), (None, first, "g"), (None, "unnamed", "h"), (None, "unnamed", "h")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, first string")).collect()
+    assert sorted(r.first for r in kept) == ["a", "c", "e", "f", "h"]
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
