@@ -130,16 +130,11 @@ def plan_bins(counts: dict[int, int], capacity: int) -> pd.DataFrame:
     """Pack ``counts[length]`` pieces of each length; one row per run of equal places.
 
     Pieces number ``first`` and on of a ``length`` go to sequence ``sequence``
-    and on, at ``offset``, one each, up to the next row of that length. Using
-    up small pieces early can cost a few bins in the end, so the greedy bins are
-    also planned as they are, and the plan with fewer bins counts.
-    """
-    plans = [_fill_bins(counts, capacity, replace) for replace in (True, False)]
-    return min(plans, key=lambda plan: plan[1])[0]
-
+    and on, at ``offset``, one each, up to the next row of that length.
 
-def _fill_bins(counts: dict[int, int], capacity: int, replace: bool) -> tuple[pd.DataFrame, int]:
-    """The places of all pieces, and the number of bins."""
+    Small pieces fill the last gaps, so two pieces replace a bin's smallest one
+    only if they fill more of its room by at least half of the smaller piece.
+    """
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
@@ -158,7 +153,7 @@ def _fill_bins(counts: dict[int, int], capacity: int, replace: bool) -> tuple[pd
             gap -= n * size
         times = min(left[s] // n for s, n in need.items())
         smallest = min(need)
-        if replace and gap and sum(need.values()) > 1:
+        if gap and sum(need.values()) > 1:
             room = gap + smallest
             below = np.maximum.accumulate(np.where(free > 0, sizes, 0))
             larger = np.flatnonzero(free[:room])
@@ -166,9 +161,10 @@ def _fill_bins(counts: dict[int, int], capacity: int, replace: bool) -> tuple[pd
                 partner = below[np.minimum(larger, room - larger)]
                 alone = (partner == larger) & (free[larger] < 2)
                 partner = np.where(alone, below[np.maximum(partner - 1, 0)], partner)
-                total = np.where(partner > 0, larger + partner, 0)
-                best = int(total.argmax())
-                if total[best] > smallest:
+                gain = larger + partner - smallest
+                gain[(partner == 0) | (2 * gain < partner)] = 0
+                best = int(gain.argmax())
+                if gain[best] > 0:
                     need[smallest] -= 1
                     for size in (int(larger[best]), int(partner[best])):
                         need[size] = need.get(size, 0) + 1
@@ -182,7 +178,7 @@ def _fill_bins(counts: dict[int, int], capacity: int, replace: bool) -> tuple[pd
                 offset += size
             left[size] -= times * need[size]
         sequence += int(times)
-    return pd.DataFrame(places, columns=["length", "first", "sequence", "offset"], dtype=np.int64), sequence
+    return pd.DataFrame(places, columns=["length", "first", "sequence", "offset"], dtype=np.int64)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 1024, length_col: str = "length") -> DataFrame:

@@ -75,3 +75,15 @@ def test_empty_table_and_clashing_columns(spark):
     assert packing.place_pieces(pieces, 8).collect()[0].asDict() == {
         "doc_id": 1, "length": 5, "sequence_id": 0, "offset": 0,
     }
+
+
+def test_replacing_saves_bins_over_first_fit():
+    rng = np.random.default_rng(1)
+    for low, high in ((200, 500), (150, 700), (1, 1025)):
+        sizes, n = np.unique(rng.integers(low, high, 2000), return_counts=True)
+        counts = dict(zip(sizes.tolist(), n.tolist(), strict=True))
+        plan = packing.plan_bins(counts, 1024).sort_values(["length", "first"])
+        # Each row of the plan reaches up to the next row of its length.
+        after = plan.groupby("length")["first"].shift(-1).fillna(plan["length"].map(counts)) - plan["first"]
+        bins = int((plan["sequence"] + after).max())
+        assert bins < _first_fit(counts, 1024) or low == 1 and bins == _first_fit(counts, 1024)
