@@ -115,6 +115,22 @@ def test_pages_that_do_not_mark_their_content(spark):
     assert out == {1: "\n\n".join([long, short, short, long]), 2: f"{long}\n\n{short}"}
 
 
+def test_names_of_elements(spark):
+    long, other, remark, advert = _words(60), _words(45), _words(70), _words(9)
+    pages = [
+        f'<div class="content no-sidebar"><p>{long}</p><p>{other}</p></div>',
+        f'<div id="page" class="with-related"><p>{long}</p><p>{other}</p></div>',
+        f'<article><p>{long}<p class="advert">{advert}<p>{other}</article>',
+        f'<main><p>{long}</p><p>{other}</p></main><ul><li class="comment">{remark}<li class="comment">{advert}</ul>',
+        f'<body class="menu"><div class="site-header">{advert}</div><p>{long}</p><p>{other}</p><div id=comments_list>{remark}</div>',
+        f'<div class="header"><article><p>{long}</p><div class="ad-slot"><p>{remark}</p></div></p></section><p>{other}</p></article></div>',
+    ]
+    rows = [(p, i, "x") for i, p in enumerate(pages)]
+    out = html_text.extract_text(spark.createDataFrame([*rows, rows[0]], "html string, page_id long, text string"))
+    assert sorted(map(tuple, out.collect())) == [(i, f"{long}\n\n{other}") for i in (0, *range(len(pages)))]
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
 def test_tree_uses_link_density():
     def features(tree):
         return {tree[0]} | features(tree[2]) | features(tree[3]) if isinstance(tree, tuple) else set()
