@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Hadoop codec class for lzop files, bundled with Spark; readers must name it.
@@ -37,31 +37,47 @@ def read_lines(
     return df
 
 
-def read_lines_with_offset(spark: SparkSession, paths: str, with_path: bool = False) -> DataFrame:
-    """``offset, line``: each line with the byte offset where it starts in its file.
+def read_lines_with_offset(spark: SparkSession, paths: str | Sequence[str], with_path: bool = False) -> DataFrame:
+    """``offset, line``: each line with the byte offset where it starts in its file, uncompressed.
 
-    Uses Hadoop's line reader, which reports exact offsets for ``\\n``,
-    ``\\r\\n`` and ``\\r`` endings; lines are decoded as UTF-8. The reader
-    does not say which file a line came from, so ``with_path`` lists the files
-    (file metadata only) and reads each one on its own, adding ``path``.
+    Lines end at ``\\n``, ``\\r\\n`` or ``\\r``. ``with_path`` adds the file as ``path``.
+    Offsets are running sums of line lengths within each block that a task reads,
+    plus the lengths of the file's earlier blocks, so a large file stays spread.
+    What lies between two ``\\n`` is read in one piece. A byte order mark that starts
+    an uncompressed file is counted, but is no part of the first line.
     """
-    sc = spark.sparkContext
-
-    def read(p: str):
-        return sc.newAPIHadoopFile(
-            p,
-            "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
-            "org.apache.hadoop.io.LongWritable",
-            "org.apache.hadoop.io.Text",
+    value, block = F.col("value"), ["path", "_block"]
+    returns = F.endswith(value, F.lit("\r"))
+    body = F.when(returns, F.left(value, F.char_length(value) - 1)).otherwise(value)
+    read = (
+        spark.read.option("io.compression.codecs", LZOP_CODEC)
+        .option("lineSep", "\n")
+        .text([paths] if isinstance(paths, str) else list(paths))
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.col("_metadata.file_size").alias("_size"),
+            F.monotonically_increasing_id().alias("_row"),
+            "value",
         )
+    )
+    in_block = read.groupBy(*block).agg(F.sum(F.octet_length(value) + 1).alias("_bytes"), F.max("_size").alias("_size"))
+    of_file = Window.partitionBy("path")
+    earlier = of_file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # The last line may lack its separator; three bytes more than all lines have are a byte order mark.
+    unread = F.col("_size") - F.sum("_bytes").over(of_file)
+    mark = F.when(unread.isin(2, 3) & ~F.col("path").rlike(r"\.(gz|bz2|lzo|zst|snappy|lz4|deflate)$"), 3).otherwise(0)
+    starts = in_block.select(*block, (F.coalesce(F.sum("_bytes").over(earlier), F.lit(0)) + mark).alias("_start"))
 
-    if not with_path:
-        return spark.createDataFrame(read(paths), "offset bigint, line string")
-    files = [r.path for r in spark.read.format("binaryFile").load(paths).select("path").collect()]
-    rdds = [read(f).map(lambda kv, f=f: (f, kv[0], kv[1])) for f in files]
-    if not rdds:
-        return spark.createDataFrame([], "path string, offset bigint, line string")
-    return spark.createDataFrame(sc.union(rdds), "path string, offset bigint, line string")
+    parts = F.when(F.contains(value, F.lit("\r")), F.split(body, "\r", -1)).otherwise(F.array(value))
+    lines = read.select(*block, "_row", returns.alias("_returns"), F.size(parts).alias("_parts"), F.posexplode(parts).alias("_part", "line"))
+    ends_twice = F.col("_returns") & (F.col("_part") == F.col("_parts") - 1)
+    before = Window.partitionBy(*block).orderBy("_row", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    length = F.octet_length("line") + 1 + ends_twice.cast("int")
+    placed = lines.withColumn("_before", F.coalesce(F.sum(length).over(before), F.lit(0))).join(starts, block)
+    first = F.when((F.col("_start") == 3) & (F.col("_block") == 0) & (F.col("_before") == 0), 0)
+    offset = F.coalesce(first, F.col("_start") + F.col("_before")).cast("bigint").alias("offset")
+    return placed.select(*(["path"] if with_path else []), offset, "line")
 
 
 def write_text(

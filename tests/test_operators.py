@@ -3,11 +3,13 @@ layouts and laws. Inputs are small rows built here, odd rows included.
 """
 
 import glob
+import gzip
 import itertools
 import os
 import random
 import re
 from decimal import Decimal
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import Window
@@ -323,7 +325,6 @@ def test_write_text_and_read_gzip(spark, work):
 
 
 def test_bloom_build_job_reads_gzip_folder(spark, work):
-    import gzip
 
     from skein.plans.members import bloom_build_job
 
@@ -378,6 +379,29 @@ def test_offsets_with_path(spark, work):
     assert got == [("a.txt", 0, "x"), ("a.txt", 2, "y"), ("b.txt", 0, "é"), ("b.txt", 4, "z")]
 
 
+def test_offsets_of_split_and_compressed_files(spark, work):
+    rng = random.Random(6)
+    ends = ["\n"] * 6 + ["\r\n", "\r", "\r\r\n", "\n\n"]
+    want = []
+    for name in ("a.txt", "b b.txt", "c.txt.gz", "mark.txt", "open.txt", "empty.txt"):
+        mark = b"\xef\xbb\xbf" if name == "mark.txt" else b""
+        body = mark + "".join("é😀x "[: rng.randint(0, 4)] * rng.randint(0, 9) + rng.choice(ends) for _ in range(700)).encode()
+        body = b"" if name == "empty.txt" else body + b"last" if name == "open.txt" else body
+        with (gzip.open if name.endswith("gz") else open)(os.path.join(work, name), "wb") as f:
+            f.write(body)
+        at = 0
+        for line in re.findall(rb"[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+$", body):
+            want.append((name, at, line.rstrip(b"\r\n").removeprefix(mark if at == 0 else b"").decode()))
+            at += len(line)
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        got = read_lines_with_offset(spark, work, with_path=True).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    assert sorted((unquote(os.path.basename(r.path)), r.offset, r.line) for r in got) == sorted(want)
+
+
 def test_extract_field_and_filter_integers(spark):
     from pyspark.errors import PySparkException
 
@@ -450,7 +474,6 @@ def test_kafka_offset_maps():
 
 
 def test_word_count_job_over_gzip_folder(spark, work):
-    import gzip
 
     from skein.plans.text import word_count_job
 
