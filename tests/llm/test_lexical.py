@@ -6,8 +6,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from skein.llm import lexical
+from skein.llm import divergence, lexical
 from skein.llm.divergence import source_divergence
 
 
@@ -102,3 +103,23 @@ def test_divergence_equals_whole_vectors(spark):
         got = source_divergence(docs, min_docs=min_docs, best_terms=4)
         assert {tuple(r) for r in got.collect()} == _divergence(rows, min_docs, 4)
     assert source_divergence(docs.limit(0)).count() == 0
+
+
+def test_term_counts_are_whole_however_few_terms_a_task_holds(monkeypatch):
+    texts = [(t or "").encode() for t in _texts(60, 6)]
+    batch = pa.RecordBatch.from_pydict({"lang": [b"a"] * len(texts), "source": [b"st"[i % 2 :][:1] for i in range(len(texts))], "text": texts})
+    find = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+").findall
+    count, docs = Counter(), Counter()
+    for i, text in enumerate(texts):
+        words = [(b"st"[i % 2 :][:1], w.encode()) for w in find(_lower(text.decode()))]
+        count.update(words)
+        docs.update(set(words))
+    for held in (1_000_000, 5):
+        monkeypatch.setattr(divergence, "_HELD", held)
+        rows = [r for part in divergence._counted(iter([batch, batch.slice(0, 0)])) for r in part.to_pylist()]
+        assert (len(rows) > len(count)) == (held == 5)
+        got_count, got_docs = Counter(), Counter()
+        for r in rows:
+            got_count[r["source"], r["term"]] += r["count"]
+            got_docs[r["source"], r["term"]] += r["docs"]
+        assert (got_count, got_docs) == (count, docs)
