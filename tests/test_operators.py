@@ -8,6 +8,7 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 from decimal import Decimal
 from urllib.parse import unquote
 
@@ -127,6 +128,23 @@ def test_token_overlap_equals_brute_force(spark):
     assert got == want
 
 
+def test_token_overlap_over_many_groups_and_blocks(spark):
+    rng = random.Random(11)
+    lines = [" ".join(rng.choice("abcdefghijklmnopqrst") for _ in range(rng.randint(2, 12))) for _ in range(90)]
+    lines += lines[:20] + [lines[0]] * 10 + [" ".join(f"w{i}" for i in range(n)) for n in (300, 400)]
+    df = spark.createDataFrame([("p", i, s) for i, s in enumerate(lines)], "file_path string, line_no long, line string")
+    got = Counter(
+        (r.left_line_no, r.right_line_no, tuple(r.shared_tokens), r.left_line, r.right_line)
+        for r in token_overlap_join(df, group_texts=9, block_texts=13).collect()
+    )
+    want = Counter()
+    for (i, a), (j, b) in itertools.permutations(enumerate(lines), 2):
+        shared = sorted(set(a.split()) & set(b.split()))
+        if a != b and len(shared) >= 3:
+            want[i, j, tuple(shared), a, b] += 1
+    assert got == want
+
+
 def test_two_sided_token_overlap_equals_brute_force(spark):
     rng = random.Random(5)
     words = ["a", "b", "c", "d", "e", "", "z"]

@@ -3,6 +3,7 @@ shuffle or all-pairs join where the design rules them out.
 """
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,12 @@ def test_token_overlap_has_no_all_pairs_join(spark, capsys):
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
 
 
+def test_token_overlap_shuffles_no_pairs(spark, capsys):
+    df = spark.createDataFrame([("p", i, f"a b c w{i % 3}") for i in range(20)], "file_path string, line_no long, line string")
+    shuffled = [s for s in plan(token_overlap_join(df), capsys).split("\n\n") if "Exchange\n" in s and "Input" in s]
+    assert shuffled and not [s for s in shuffled if re.search(r"\bl(tid|_\w+)#", s) and re.search(r"\br(tid|_\w+)#", s)]
+
+
 def test_binning_and_unique_ids_do_not_shuffle(spark, capsys):
     df = spark.range(100).select(F.col("id").cast("string").alias("t"))
     assert "Exchange" not in plan(organize.bin_rows(df, "t", ["1", "2"]), capsys)
